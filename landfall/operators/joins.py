@@ -1,0 +1,21 @@
+"""Join helpers that keep large joins safe from skew and unbounded broadcasts."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension, in rows, that is broadcast to every task.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def join_dimension(facts: DataFrame, dimension: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join a fact table to a configuration-sized dimension.
+
+    The dimension is counted first (it is read from a small table, so the count is
+    cheap) and broadcast only below ``BROADCAST_ROW_LIMIT`` rows; above that the join
+    is left to a shuffle join, which AQE may still turn into a broadcast at run time.
+    """
+    rows = dimension.count()
+    side = F.broadcast(dimension) if rows <= BROADCAST_ROW_LIMIT else dimension
+    return facts.join(side, keys, how)
