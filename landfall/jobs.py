@@ -26,7 +26,7 @@ from landfall.sources.tables import read_or_create, read_table, table_path
 from landfall.sources.versions import VersionedStore
 
 
-def ledger(spark: SparkSession, tables_dir: str) -> Ledger:
+def ledger(spark: SparkSession, tables_dir: str, keep_text: bool = False) -> Ledger:
     """The ingest plan over a tables folder."""
     configure(spark)
     return Ledger(
@@ -35,11 +35,12 @@ def ledger(spark: SparkSession, tables_dir: str) -> Ledger:
         read_table(spark, tables_dir, "stored_transactions"),
         read_table(spark, tables_dir, "stored_contracts"),
         read_table(spark, tables_dir, "stored_contract_items"),
+        keep_text=keep_text,
     )
 
 
 def _text(records: DataFrame) -> DataFrame:
-    return records.withColumn("record", F.to_json("element"))
+    return S.with_record_text(records)
 
 
 # -- landing and exchanges ----------------------------------------------------------------------
@@ -103,14 +104,14 @@ def keyset_chain_walk(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def scan_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per landed transaction record of accepted pages, repeats and order kept."""
-    return _text(ledger(spark, tables_dir).transaction_records).select(
+    return _text(ledger(spark, tables_dir, keep_text=True).transaction_records).select(
         "response_id", "poll_id", "character_id", "account_no", "request_no", "pos", "record"
     )
 
 
 def scan_contracts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per landed contract record of accepted pages, with the page number."""
-    return _text(ledger(spark, tables_dir).contract_records).select(
+    return _text(ledger(spark, tables_dir, keep_text=True).contract_records).select(
         "response_id", "poll_id", "character_id", "account_no", "request_no", "page", "pos", "record"
     )
 
@@ -118,7 +119,7 @@ def scan_contracts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def scan_contract_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per item record of accepted item exchanges, carrying the requested contract id."""
     carry = ["response_id", "poll_id", "character_id", "account_no", "request_no", "contract_id"]
-    return _text(S.explode_pages(ledger(spark, tables_dir).kept, "contract_items", carry)).select(
+    return _text(S.explode_pages(ledger(spark, tables_dir, keep_text=True).kept, "contract_items", carry)).select(
         *carry, "pos", "record"
     )
 
@@ -245,7 +246,7 @@ def item_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def attach_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Item records of each request's last ok answer, stamped with the requested contract id."""
-    return _text(ledger(spark, tables_dir).item_records).select(
+    return _text(ledger(spark, tables_dir, keep_text=True).item_records).select(
         "response_id", "pos", "poll_id", "character_id", "account_no", "request_no", "contract_id", "record"
     )
 

@@ -38,13 +38,15 @@ def unusable_exchanges(raw: DataFrame) -> DataFrame:
     )
 
 
-def label_exchanges(exchanges: DataFrame) -> DataFrame:
+def label_exchanges(exchanges: DataFrame, keep_text: bool = False) -> DataFrame:
     """Parse each body once and label the exchange from its endpoint, status and body.
 
     Adds ``elements`` (the body as ``array<variant>``, NULL unless a JSON array),
     ``label``, ``records`` (array size when ok) and, for transaction pages,
     ``page_min_id``: the smallest integer transaction_id on the page (the keyset cursor).
-    The body text is dropped: later stages work on the parsed elements only.
+    The body text is dropped: later stages work on the parsed elements only.  With
+    ``keep_text`` a ``texts`` column keeps each element's JSON text as sent (numbers
+    keep their written form), for outputs that show records as text.
     """
     elements = J.parse_array(F.col("body"))
     status = F.col("http_status")
@@ -62,6 +64,10 @@ def label_exchanges(exchanges: DataFrame) -> DataFrame:
     page_min = F.array_min(
         F.transform(F.col("elements"), lambda e: J.integer_or_null(J.member(e, "transaction_id")))
     )
+    if keep_text:
+        parsed = parsed.withColumn(
+            "texts", F.when(F.col("elements").isNotNull(), F.from_json(F.col("body"), "array<string>"))
+        )
     return (
         parsed.withColumn("label", label)
         .withColumn("records", F.when(F.col("label") == OK, F.size("elements")))

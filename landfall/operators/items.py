@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from landfall.functions import json as J
 from landfall.operators.envelope import DEGRADED, OK
+from landfall.operators.scans import explode_elements
 
 ITEM_CONTRACT_TYPES = ("item_exchange", "auction")
 
@@ -57,13 +58,10 @@ def last_item_answers(kept: DataFrame) -> DataFrame:
 def attach_items(requests: DataFrame, answers: DataFrame, kept: DataFrame) -> DataFrame:
     """Expand each request into the elements of its last ok answer, stamped with the requested contract id."""
     chosen = requests.join(answers, ["poll_id", "character_id", "contract_id"]).filter(F.col("label") == OK)
-    pages = kept.filter(F.col("endpoint") == "contract_items").select("response_id", "elements")
-    return chosen.select("response_id", "poll_id", "character_id", "account_no", "request_no", "contract_id").join(
-        pages, "response_id"
-    ).select(
-        "response_id", "poll_id", "character_id", "account_no", "request_no", "contract_id",
-        F.posexplode("elements").alias("pos", "element"),
-    )
+    page_cols = ["response_id", "elements"] + (["texts"] if "texts" in kept.columns else [])
+    pages = kept.filter(F.col("endpoint") == "contract_items").select(*page_cols)
+    carry = ["response_id", "poll_id", "character_id", "account_no", "request_no", "contract_id"]
+    return explode_elements(chosen.select(*carry).join(pages, "response_id"), carry)
 
 
 def failed_item_requests(requests: DataFrame, answers: DataFrame) -> DataFrame:

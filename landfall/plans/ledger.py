@@ -39,8 +39,10 @@ class Ledger:
     """All stages of one ingest run over landed exchanges, configured accounts and stored tables."""
 
     def __init__(self, responses: DataFrame, accounts: DataFrame, stored_transactions: DataFrame | None = None,
-                 stored_contracts: DataFrame | None = None, stored_contract_items: DataFrame | None = None):
+                 stored_contracts: DataFrame | None = None, stored_contract_items: DataFrame | None = None,
+                 keep_text: bool = False):
         self.responses = responses
+        self.keep_text = keep_text
         self.accounts = accounts
         self._stored = {
             "market_transactions": stored_transactions,
@@ -67,7 +69,7 @@ class Ledger:
 
     @cached_property
     def labeled(self) -> DataFrame:
-        return E.label_exchanges(self.exchanges)
+        return E.label_exchanges(self.exchanges, self.keep_text)
 
     @cached_property
     def tagged(self) -> DataFrame:
