@@ -87,6 +87,19 @@ class Ledger:
     def kept(self) -> DataFrame:
         return FD.keep_completed_feeds(self.tagged, self.summary)
 
+    def persist_exchanges(self) -> "Ledger":
+        """Keep the parsed, labelled exchanges of configured accounts in memory (spilling to disk).
+
+        For runs that write several outputs from one ledger: the bodies are parsed once
+        instead of once per output.  Lost blocks are recomputed from the lineage.
+        """
+        self.__dict__["tagged"] = self.tagged.persist()
+        return self
+
+    def release(self) -> None:
+        if "tagged" in self.__dict__:
+            self.__dict__["tagged"].unpersist()
+
     # -- records -----------------------------------------------------------------------------
 
     @cached_property
