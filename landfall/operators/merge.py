@@ -21,11 +21,36 @@ def _seq(order: Sequence[str]):
     return F.struct(*[F.col(c) for c in order])
 
 
+def last_rows(incoming: DataFrame, key: str, columns: Sequence[str], order: Sequence[str] = SEQ) -> DataFrame:
+    """The whole last row of each key by ``order``."""
+    rest = [c for c in columns if c != key]
+    return incoming.groupBy(key).agg(F.max_by(F.struct(*rest), _seq(order)).alias("_v")).select(key, "_v.*")
+
+
+def first_rows(incoming: DataFrame, key: str, columns: Sequence[str], order: Sequence[str] = SEQ) -> DataFrame:
+    """The whole first row of each key by ``order``."""
+    rest = [c for c in columns if c != key]
+    return incoming.groupBy(key).agg(F.min_by(F.struct(*rest), _seq(order)).alias("_v")).select(key, "_v.*")
+
+
+def first_with_last(incoming: DataFrame, key: str, columns: Sequence[str], mutable: Sequence[str],
+                    order: Sequence[str] = SEQ) -> DataFrame:
+    """One row per key: ``mutable`` columns from the last row, all others from the first."""
+    frozen = [c for c in columns if c != key and c not in mutable]
+    reduced = incoming.groupBy(key).agg(
+        F.min_by(F.struct(*frozen), _seq(order)).alias("_first"),
+        F.max_by(F.struct(*mutable), _seq(order)).alias("_last"),
+    )
+    return reduced.select(
+        *[F.col(key) if c == key else F.col(f"_last.{c}" if c in mutable else f"_first.{c}").alias(c)
+          for c in columns]
+    )
+
+
 def upsert_last(stored: DataFrame, incoming: DataFrame, key: str, columns: Sequence[str],
                 order: Sequence[str] = SEQ) -> DataFrame:
     """Last write wins on every column: the whole last incoming row replaces the stored row."""
-    rest = [c for c in columns if c != key]
-    last = incoming.groupBy(key).agg(F.max_by(F.struct(*rest), _seq(order)).alias("_v")).select(key, "_v.*")
+    last = last_rows(incoming, key, columns, order)
     untouched = stored.join(last.select(key), key, "left_anti")
     return untouched.select(*columns).unionByName(last.select(*columns))
 
@@ -60,7 +85,6 @@ def upsert_columns(stored: DataFrame, incoming: DataFrame, key: str, columns: Se
 def insert_missing(stored: DataFrame, incoming: DataFrame, key: str, columns: Sequence[str],
                    order: Sequence[str] = SEQ) -> DataFrame:
     """First write wins: stored rows never change; a new key takes its whole first incoming row."""
-    rest = [c for c in columns if c != key]
-    first = incoming.groupBy(key).agg(F.min_by(F.struct(*rest), _seq(order)).alias("_v")).select(key, "_v.*")
+    first = first_rows(incoming, key, columns, order)
     new = first.join(stored.select(key), key, "left_anti")
     return stored.select(*columns).unionByName(new.select(*columns))
