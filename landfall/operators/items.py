@@ -36,12 +36,19 @@ def known_contract_ids(sightings: DataFrame, stored_keys: DataFrame) -> DataFram
 
 def item_requests(sightings: DataFrame, stored_keys: DataFrame) -> DataFrame:
     """Requests (poll, account, contract) for new item-bearing contracts, judged before each save."""
-    unseen = sightings.join(stored_keys, "contract_id", "left_anti")
+    # Collapse repeated sightings first (partial aggregation), so the per-contract window
+    # holds at most one row per (poll, account, kind) even for a contract seen everywhere.
+    unseen = (
+        sightings.withColumn("type", F.col("type").isin(*ITEM_CONTRACT_TYPES))
+        .select("poll_id", "character_id", "account_no", "contract_id", "type", "valid")
+        .distinct()
+        .join(stored_keys, "contract_id", "left_anti")
+    )
     place = F.struct("poll_id", "account_no")
     first_valid = F.min(F.when(F.col("valid"), place)).over(Window.partitionBy("contract_id"))
     wanted = (
         unseen.withColumn("_first_valid", first_valid)
-        .filter(F.col("type").isin(*ITEM_CONTRACT_TYPES))
+        .filter(F.coalesce(F.col("type"), F.lit(False)))
         .filter(F.col("_first_valid").isNull() | (place <= F.col("_first_valid")))
     )
     return wanted.select("poll_id", "character_id", "account_no", "contract_id").distinct()
