@@ -7,6 +7,8 @@ Every job reads them with declared schemas and returns a lazy DataFrame.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,15 +23,20 @@ from landfall.operators import sketches as SK
 from landfall.plans.cycle import run_cycle
 from landfall.plans.ledger import Ledger
 from landfall.schemas import MARKET_TRANSACTIONS
-from landfall.session import configure
+from landfall.session import configure, shared_dir
 from landfall.sources.tables import read_or_create, read_table, table_path
 from landfall.sources.versions import VersionedStore
 
 
-def ledger(spark: SparkSession, tables_dir: str, keep_text: bool = False) -> Ledger:
-    """The ingest plan over a tables folder."""
+def ledger(spark: SparkSession, tables_dir: str, keep_text: bool = False, staged: bool = True) -> Ledger:
+    """The ingest plan over a tables folder.
+
+    With ``staged`` the parsed exchanges are written once to a new folder under the
+    session's shared checkpoint folder (``spark.checkpoint.dir``) so every branch of the
+    job reads them instead of parsing again; without a shared folder they are persisted.
+    """
     configure(spark)
-    return Ledger(
+    lg = Ledger(
         read_table(spark, tables_dir, "responses"),
         read_table(spark, tables_dir, "accounts"),
         read_table(spark, tables_dir, "stored_transactions"),
@@ -37,6 +44,12 @@ def ledger(spark: SparkSession, tables_dir: str, keep_text: bool = False) -> Led
         read_table(spark, tables_dir, "stored_contract_items"),
         keep_text=keep_text,
     )
+    if not staged:
+        return lg
+    shared = shared_dir(spark)
+    if shared is None:
+        return lg.persist_exchanges()
+    return lg.stage(f"{shared.rstrip('/')}/landfall-stage-{uuid.uuid4().hex}")
 
 
 def _text(records: DataFrame) -> DataFrame:
@@ -48,36 +61,36 @@ def _text(records: DataFrame) -> DataFrame:
 
 def load_landed_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per landed exchange with a usable envelope, all columns unchanged."""
-    return ledger(spark, tables_dir).exchanges
+    return ledger(spark, tables_dir, staged=False).exchanges
 
 
 def unusable_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed rows set aside because their envelope cannot be used, with the reason."""
-    return ledger(spark, tables_dir).unusable
+    return ledger(spark, tables_dir, staged=False).unusable
 
 
 def tag_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exchanges of configured accounts with the account's processing number."""
-    return ledger(spark, tables_dir).tagged.select(
+    return ledger(spark, tables_dir, staged=False).tagged.select(
         "response_id", "poll_id", "character_id", "endpoint", "request_no", "account_no"
     )
 
 
 def classify_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every exchange labelled ok, empty, retry, degraded or failed, with its record count when ok."""
-    return ledger(spark, tables_dir).labeled.select(
+    return ledger(spark, tables_dir, staged=False).labeled.select(
         "response_id", "poll_id", "character_id", "endpoint", "request_no", "label", "records"
     )
 
 
 def keyset_cursors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per (poll, account): whether the backwards-paged transaction feed is complete, else the next cursor."""
-    return FD.keyset_cursors(ledger(spark, tables_dir).summary)
+    return FD.keyset_cursors(ledger(spark, tables_dir, staged=False).summary)
 
 
 def pending_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Contract pages each account still has to fetch in each poll."""
-    return FD.pending_pages(ledger(spark, tables_dir).summary)
+    return FD.pending_pages(ledger(spark, tables_dir, staged=False).summary)
 
 
 def drop_failed_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -89,7 +102,7 @@ def drop_failed_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def feed_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per (poll, account, feed): done, failed, unfinished or skipped, with page, record and retry counts."""
-    return FD.feed_status(ledger(spark, tables_dir).summary)
+    return FD.feed_status(ledger(spark, tables_dir, staged=False).summary)
 
 
 def keyset_chain_walk(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -286,7 +299,7 @@ def ingest_cycle(spark: SparkSession, tables_dir: str, out_root: str | None = No
     Writes under ``out_root``; by default the session's warehouse folder.  Returns the
     commit log of the store, one row per committed version.
     """
-    lg = ledger(spark, tables_dir)
+    lg = ledger(spark, tables_dir, staged=False)
     root = out_root or f"{spark.conf.get('spark.sql.warehouse.dir')}/landfall_ledger"
     store = VersionedStore(spark, root)
     version = run_cycle(lg, store)
@@ -352,7 +365,7 @@ def batch_key_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def late_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
-    lg = ledger(spark, tables_dir)
+    lg = ledger(spark, tables_dir, staged=False)
     polls = read_table(spark, tables_dir, "polls")
     return R.late_responses(lg.responses.dropDuplicates(["response_id"]), polls)
 
@@ -363,7 +376,7 @@ def repeated_landings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def account_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    lg = ledger(spark, tables_dir)
+    lg = ledger(spark, tables_dir, staged=False)
     return R.account_coverage(lg.accounts, lg.responses)
 
 

@@ -96,6 +96,18 @@ class Ledger:
         self.__dict__["tagged"] = self.tagged.persist()
         return self
 
+    def stage(self, path: str) -> "Ledger":
+        """Write the parsed, labelled exchanges once as a table partitioned by endpoint, and read on from it.
+
+        Every output of the run then shares one parse: the feed decisions read only the
+        small label columns, each record branch reads only its endpoint's partition, and
+        the lineage is cut at a table on shared storage that survives executor loss.
+        """
+        self.tagged.write.partitionBy("endpoint").parquet(path)
+        staged = self.responses.sparkSession.read.parquet(path)
+        self.__dict__["tagged"] = staged
+        return self
+
     def release(self) -> None:
         if "tagged" in self.__dict__:
             self.__dict__["tagged"].unpersist()
