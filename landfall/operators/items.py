@@ -71,6 +71,20 @@ def attach_items(requests: DataFrame, answers: DataFrame, kept: DataFrame) -> Da
     return explode_elements(chosen.select(*carry).join(pages, "response_id"), carry)
 
 
+def answer_records(answers: DataFrame, kept: DataFrame) -> DataFrame:
+    """Elements of every last ok item answer, whether or not a request asked for it.
+
+    Used by incremental runs: the per-poll answers are decoded once, and the request
+    filter, which depends on all polls, is applied when the tables are published.
+    """
+    page_cols = ["response_id", "account_no", "elements"] + (["texts"] if "texts" in kept.columns else [])
+    pages = kept.filter(F.col("endpoint") == "contract_items").select(*page_cols)
+    carry = ["response_id", "poll_id", "character_id", "account_no", "request_no", "contract_id"]
+    ok = answers.filter(F.col("label") == OK).select("response_id", "poll_id", "character_id", "request_no",
+                                                     "contract_id")
+    return explode_elements(ok.join(pages, "response_id"), carry)
+
+
 def failed_item_requests(requests: DataFrame, answers: DataFrame) -> DataFrame:
     """Requests whose last answer is degraded or that got none, and whether the contract is asked again."""
     place = F.struct("poll_id", "account_no")

@@ -184,22 +184,33 @@ class Ledger:
 
     @cached_property
     def decoded_contract_items(self) -> DataFrame:
-        valid = self.checked_items.filter(F.col("reason").isNull())
+        return self.decode_items(self.checked_items)
+
+    def decode_items(self, checked: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+        """Typed, named item rows of the valid records among ``checked`` item records."""
+        valid = checked.filter(F.col("reason").isNull())
         typed = valid.select(
-            *D.ORDER_COLUMNS, "character_id", "contract_id",
+            *D.ORDER_COLUMNS, "character_id", "contract_id", *[c for c in keep if c not in ("character_id",)],
             *[c.alias(n) for n, c in D.typed_columns(CONTRACT_ITEM).items()],
         )
         named = L.attach_type_names(typed, self.name_map)
-        return named.select(*D.ORDER_COLUMNS, *names(CONTRACT_ITEMS))
+        return named.select(*D.ORDER_COLUMNS, *keep, *names(CONTRACT_ITEMS))
 
     @cached_property
-    def rejected(self) -> DataFrame:
-        return (
-            D.rejected(self.checked_transactions, "transactions")
-            .unionByName(D.rejected(self.checked_contracts, "contracts"))
-            .unionByName(D.rejected(self.checked_items, "contract_items"))
+    def checked_answer_items(self) -> DataFrame:
+        """Validated elements of every last ok item answer, requested or not."""
+        return D.check_records(I.answer_records(self.item_answers, self.kept), CONTRACT_ITEM)
+
+    @cached_property
+    def rejected_transactions_and_contracts(self) -> DataFrame:
+        return D.rejected(self.checked_transactions, "transactions").unionByName(
+            D.rejected(self.checked_contracts, "contracts")
         )
 
+    @cached_property
+    def rejected(self) -> DataFrame:
+        return self.rejected_transactions_and_contracts.unionByName(D.rejected(self.checked_items, "contract_items"))
+
     # -- next tables -------------------------------------------------------------------------
 
     @cached_property
@@ -222,12 +233,19 @@ class Ledger:
     @cached_property
     def counts(self) -> DataFrame:
         """Fetched, saved and skipped records per (poll, account, feed); saved counts rows submitted."""
+        return self.counts_of(self.checked_transactions, self.checked_contracts, self.checked_items)
+
+    @staticmethod
+    def counts_of(transactions: DataFrame, contracts: DataFrame, items: DataFrame | None = None) -> DataFrame:
         frames = [
-            self.checked_transactions.select("poll_id", "character_id", F.lit("transactions").alias("feed"), "reason"),
-            self.checked_contracts.select("poll_id", "character_id", F.lit("contracts").alias("feed"), "reason"),
-            self.checked_items.select("poll_id", "character_id", F.lit("contract_items").alias("feed"), "reason"),
+            transactions.select("poll_id", "character_id", F.lit("transactions").alias("feed"), "reason"),
+            contracts.select("poll_id", "character_id", F.lit("contracts").alias("feed"), "reason"),
         ]
-        allrec = frames[0].unionByName(frames[1]).unionByName(frames[2])
+        if items is not None:
+            frames.append(items.select("poll_id", "character_id", F.lit("contract_items").alias("feed"), "reason"))
+        allrec = frames[0]
+        for frame in frames[1:]:
+            allrec = allrec.unionByName(frame)
         return allrec.groupBy("poll_id", "character_id", "feed").agg(
             F.count(F.lit(1)).alias("fetched"), F.count("reason").alias("skipped")
         ).select("poll_id", "character_id", "feed", "fetched", (F.col("fetched") - F.col("skipped")).alias("saved"),
