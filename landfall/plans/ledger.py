@@ -102,8 +102,9 @@ class Ledger:
         Every output of the run then shares one parse: the feed decisions read only the
         small label columns, each record branch reads only its endpoint's partition, and
         the lineage is cut at a table on shared storage that survives executor loss.
+        ``path`` must be a folder of this run; a rerun of the same run rewrites it.
         """
-        self.tagged.write.partitionBy("endpoint").parquet(path)
+        self.tagged.write.mode("overwrite").partitionBy("endpoint").parquet(path)
         staged = self.responses.sparkSession.read.parquet(path)
         self.__dict__["tagged"] = staged
         return self
