@@ -8,6 +8,21 @@ from pyspark.sql import functions as F
 from landfall.operators.joins import join_dimension
 
 
+# Configured-account tagging in plain SQL over the landed tables, used to cross-check the plan.
+TAG_ACCOUNTS_SQL = """
+WITH numbers AS (
+    SELECT character_id, min(account_no) AS account_no FROM accounts GROUP BY character_id
+), exchanges AS (
+    SELECT DISTINCT response_id, poll_id, character_id, endpoint, request_no
+    FROM responses
+    WHERE endpoint IN ('transactions', 'contracts', 'contract_items', 'names')
+      AND NOT (endpoint = 'contract_items' AND contract_id IS NULL)
+)
+SELECT e.response_id, e.poll_id, e.character_id, e.endpoint, e.request_no, n.account_no
+FROM exchanges e JOIN numbers n ON e.character_id = n.character_id
+"""
+
+
 def account_numbers(accounts: DataFrame) -> DataFrame:
     """One row per configured character: its smallest account_no and how often it is listed."""
     return accounts.groupBy("character_id").agg(

@@ -12,6 +12,15 @@ from landfall.schemas import ENDPOINTS, RESPONSES, names
 OK, EMPTY, RETRY, DEGRADED, FAILED = "ok", "empty", "retry", "degraded", "failed"
 
 
+# One row per usable exchange in plain SQL over the landed table, used to cross-check the plan.
+LANDED_EXCHANGES_SQL = """
+SELECT DISTINCT *
+FROM responses
+WHERE endpoint IN ('transactions', 'contracts', 'contract_items', 'names')
+  AND NOT (endpoint = 'contract_items' AND contract_id IS NULL)
+"""
+
+
 def envelope_problem(df: DataFrame):
     """Why an exchange's envelope cannot be used (unknown endpoint, item request without contract), else NULL."""
     return (

@@ -9,6 +9,41 @@ from landfall.functions import json as J
 from landfall.functions.names import is_placeholder
 
 
+# The same reports in plain SQL over the landed tables, used to cross-check the DataFrame plans.
+REPEATED_LANDINGS_SQL = """
+SELECT response_id, any_value(poll_id) AS poll_id, any_value(endpoint) AS endpoint, count(*) AS copies
+FROM responses
+GROUP BY response_id
+HAVING count(*) > 1
+"""
+
+ACCOUNT_COVERAGE_SQL = """
+WITH listed AS (
+    SELECT character_id, count(*) AS listed, min(account_no) AS account_no FROM accounts GROUP BY character_id
+), landed AS (
+    SELECT character_id, count(DISTINCT poll_id) AS polls, count(DISTINCT response_id) AS exchanges
+    FROM responses GROUP BY character_id
+)
+SELECT coalesce(l.character_id, r.character_id) AS character_id, coalesce(l.listed, 0) AS listed, l.account_no,
+       coalesce(r.polls, 0) AS polls, coalesce(r.exchanges, 0) AS exchanges
+FROM listed l FULL OUTER JOIN landed r ON l.character_id = r.character_id
+"""
+
+LATE_RESPONSES_SQL = """
+WITH deadlines AS (
+    SELECT poll_id,
+           coalesce(lead(started_at) OVER (ORDER BY poll_id), started_at + interval_hours * INTERVAL 1 HOUR) AS deadline
+    FROM polls
+), exchanges AS (
+    SELECT DISTINCT response_id, poll_id, endpoint, landed_at FROM responses
+)
+SELECT e.response_id, e.poll_id, e.endpoint, e.landed_at,
+       (epoch_us(e.landed_at) - epoch_us(d.deadline)) / 3600000000.0 AS hours_late
+FROM exchanges e JOIN deadlines d ON e.poll_id = d.poll_id
+WHERE e.landed_at >= d.deadline
+"""
+
+
 def repeated_landings(raw: DataFrame) -> DataFrame:
     """Exchanges that reached the landing area more than once, with the number of copies."""
     return raw.groupBy("response_id").agg(
@@ -18,6 +53,7 @@ def repeated_landings(raw: DataFrame) -> DataFrame:
 
 def late_responses(exchanges: DataFrame, polls: DataFrame) -> DataFrame:
     """Exchanges that landed at or after the next poll started (or the last poll's interval ended)."""
+    # The polls table holds one row per collector cycle, so one ordered window over it is small.
     w = Window.orderBy("poll_id")
     deadlines = polls.select(
         "poll_id",
