@@ -124,26 +124,39 @@ def transaction_owner_changes(stored: DataFrame, merged: DataFrame) -> DataFrame
 
 
 def contract_status_changes(stored: DataFrame, decoded: DataFrame) -> DataFrame:
-    """Status moves between consecutive versions of a contract (stored row first, then by seq)."""
-    base = stored.select(
-        "contract_id", F.lit(None).cast("long").alias("response_id"), F.lit(None).cast("int").alias("pos"),
-        F.lit(None).cast("long").alias("poll_id"), F.lit(None).cast("long").alias("character_id"), "status",
-        F.struct(F.lit(0).alias("src"), F.lit(None).cast("long").alias("p"), F.lit(None).cast("long").alias("a"),
-                 F.lit(None).cast("int").alias("r"), F.lit(None).cast("int").alias("q")).alias("_o"),
+    """Status moves between consecutive versions of a contract (stored row first, then by seq).
+
+    Versions are cut into chunks by (poll, account), which are contiguous in seq order.
+    Moves inside a chunk come from a window over that chunk; the move into a chunk's
+    first row compares with the last status of the previous chunk, found from a window
+    over one summary row per chunk.  So no task holds all versions of a contract, even
+    one that shows up on a large share of all pages.
+    """
+    chunk = ["contract_id", "src", "poll_id", "account_no"]
+    base = stored.join(decoded.select("contract_id").distinct(), "contract_id", "left_semi").select(
+        "contract_id", F.lit(0).alias("src"), F.lit(None).cast("long").alias("poll_id"),
+        F.lit(None).cast("long").alias("account_no"), F.lit(None).cast("int").alias("request_no"),
+        F.lit(None).cast("int").alias("pos"), F.lit(None).cast("long").alias("response_id"),
+        F.lit(None).cast("long").alias("character_id"), "status",
     )
     new = decoded.select(
-        "contract_id", "response_id", "pos", "poll_id", "character_id", "status",
-        F.struct(F.lit(1).alias("src"), F.col("poll_id").alias("p"), F.col("account_no").alias("a"),
-                 F.col("request_no").alias("r"), F.col("pos").alias("q")).alias("_o"),
+        "contract_id", F.lit(1).alias("src"), "poll_id", "account_no", "request_no", "pos", "response_id",
+        "character_id", "status",
     )
-    versions = base.join(new.select("contract_id").distinct(), "contract_id", "left_semi").unionByName(new)
-    w = Window.partitionBy("contract_id").orderBy("_o")
-    prev = versions.withColumn("old_status", F.lag("status").over(w)).withColumn(
-        "_has_prev", F.lag(F.lit(True)).over(w)
+    versions = base.unionByName(new)
+    in_chunk = Window.partitionBy(*chunk).orderBy("request_no", "pos")
+    rows = versions.withColumn("_prev", F.lag("status").over(in_chunk)).withColumn(
+        "_first", F.row_number().over(in_chunk) == 1
     )
-    changed = prev.filter(
-        (F.col("_o.src") == 1) & F.col("_has_prev") & ~F.col("old_status").eqNullSafe(F.col("status"))
+    chunks = versions.groupBy(*chunk).agg(F.max_by("status", F.struct("request_no", "pos")).alias("_last"))
+    across = Window.partitionBy("contract_id").orderBy("src", "poll_id", "account_no")
+    chunks = chunks.select(
+        *chunk, F.lag("_last").over(across).alias("_prev_chunk"), F.lag(F.lit(True)).over(across).alias("_has_prev")
     )
+    joined = rows.filter(F.col("src") == 1).join(chunks.filter(F.col("src") == 1), chunk, "left")
+    old = F.when(F.col("_first"), F.col("_prev_chunk")).otherwise(F.col("_prev"))
+    has_prev = F.when(F.col("_first"), F.coalesce(F.col("_has_prev"), F.lit(False))).otherwise(F.lit(True))
+    changed = joined.withColumn("old_status", old).filter(has_prev & ~F.col("old_status").eqNullSafe(F.col("status")))
     return changed.select(
         "contract_id", "response_id", "pos", "poll_id", "character_id", "old_status",
         F.col("status").alias("new_status"),
