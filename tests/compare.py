@@ -36,7 +36,8 @@ def model_for(folder):
 
 def norm(v):
     if isinstance(v, float):
-        return round(v, 9) if not math.isnan(v) else "nan"
+        # Six decimals: the same instant or price computed along two paths may differ in the last bits.
+        return round(v, 6) if not math.isnan(v) else "nan"
     if isinstance(v, datetime):
         return v.replace(tzinfo=None).isoformat()
     if isinstance(v, list):

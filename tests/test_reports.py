@@ -142,9 +142,9 @@ def test_repairable_placeholder_names(spark, case):
     folder, m = case
     got = jobs.repairable_placeholder_names(spark, folder)
     check(got.drop("name"), MR.repairable_placeholder_names(m))
-    names = {(k[0], k[1], k[2]): v for k, v in m.name_map.items()}
+    named = {(p, i, n) for (p, c, i), n in m.name_map.items()}
     for r in got.collect():
-        assert (r["last_poll_id"], r["type_id"]) in {(p, i) for (p, c, i), n in names.items() if n == r["name"]}
+        assert (r["last_poll_id"], r["type_id"], r["name"]) in named
 
 
 def test_keyset_chain_walk(spark, case):
