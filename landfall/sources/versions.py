@@ -13,11 +13,12 @@ the same input would produce the same tables.
 
 from __future__ import annotations
 
+import json
+from collections.abc import Callable
 from datetime import datetime, timezone
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 class VersionedStore:
@@ -30,7 +31,7 @@ class VersionedStore:
 
     def _commits(self) -> DataFrame | None:
         try:
-            return self.spark.read.schema("tables string, committed_at string, version long").json(
+            return self.spark.read.schema("tables string, committed_at string, metrics string, version long").json(
                 f"{self.root}/_commits"
             )
         except AnalysisException as err:
@@ -51,6 +52,10 @@ class VersionedStore:
     def is_committed(self, version: int) -> bool:
         return version in self.committed_versions()
 
+    def commit_log(self) -> DataFrame | None:
+        """One row per committed version: its tables, commit time and run metrics."""
+        return self._commits()
+
     def read(self, table: str, version: int | None = None) -> DataFrame:
         """A table as of a committed version (the current one by default)."""
         version = self.current_version() if version is None else version
@@ -58,14 +63,20 @@ class VersionedStore:
             raise LookupError(f"no committed version under {self.root}")
         return self.spark.read.parquet(self.table_path(table, version))
 
-    def write(self, version: int, tables: dict[str, DataFrame]) -> bool:
-        """Write all tables of a version, then its commit record.  Returns False when already committed."""
+    def write(self, version: int, tables: dict[str, DataFrame],
+              metrics: Callable[[], dict[str, int]] | None = None) -> bool:
+        """Write all tables of a version, then its commit record.  Returns False when already committed.
+
+        ``metrics`` is called after the tables are written (so it can report what the
+        writes observed); its result is stored in the commit record as JSON.
+        """
         if self.is_committed(version):
             return False
         for name, df in tables.items():
             df.write.mode("overwrite").parquet(self.table_path(name, version))
         record = self.spark.createDataFrame(
-            [(",".join(sorted(tables)), datetime.now(timezone.utc).isoformat())], "tables string, committed_at string"
+            [(",".join(sorted(tables)), datetime.now(timezone.utc).isoformat(), json.dumps(metrics() if metrics else {}))],
+            "tables string, committed_at string, metrics string",
         )
         record.coalesce(1).write.mode("overwrite").json(f"{self.root}/_commits/version={version}")
         return True
