@@ -19,20 +19,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.llm.common import read_table, staged
+from landfall.llm.hashing import slices
 
 CAPACITY = 2048
 VOCABULARY = "word_bpe_49k.json"
 END_ID = 0
 # Pieces packed together in one task.
 GROUP_PIECES = 50_000
-# Words whose ids a Python process remembers, and bytes of text it splits at a time.
+# Words whose ids a Python process remembers.
 CACHED_WORDS = 1_000_000
-SLICE_BYTES = 2_000_000
 
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
@@ -72,16 +71,6 @@ def word_ids(definition: str) -> WordIds:
     return WordIds(definition)
 
 
-def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
-    """Runs of rows that hold about ``limit`` bytes of text, one row at least."""
-    sizes = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False))
-    first = 0
-    while first < len(sizes):
-        last = max(int(np.searchsorted(sizes, (sizes[first - 1] if first else 0) + limit)), first + 1)
-        yield slice(first, last)
-        first = last
-
-
 def tokenize(docs: DataFrame, definition: str, capacity: int = CAPACITY, with_ids: bool = False) -> DataFrame:
     """Pieces of at most ``capacity`` tokens of every document.
 
