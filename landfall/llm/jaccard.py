@@ -160,11 +160,13 @@ def near_copies(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = MIN_P
         "own", F.coalesce("component", "doc_id")).drop("node", "component", "reach", "held_by"))
     several = rows.groupBy("shingle").agg(F.min("own").alias("low"), F.max("own").alias("high")).filter("low < high").select("shingle")
     left = rows.join(several, "shingle")
-    next_band = left.withColumn("tile", F.explode(F.array(F.col("band"), F.col("band") + 1, F.col("band") - 1)))
-    met = left.alias("x").join(next_band.alias("y"), (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.band") == F.col("y.tile"))
-                               & (F.col("x.doc_id") < F.col("y.doc_id")) & (F.col("x.own") != F.col("y.own")) & _may_link(percent))
+    left = staged(left)
+    lower = left.withColumn("tile", F.explode(F.array(F.col("band"), F.col("band") + 1)))
+    once = (F.col("y.band") < F.col("x.band")) | (F.col("x.doc_id") < F.col("y.doc_id"))
+    met = left.alias("x").join(lower.alias("y"), (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.band") == F.col("y.tile"))
+                               & once & (F.col("x.own") != F.col("y.own")) & _may_link(percent))
     met = met.select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct()
-    more = linked(met, docs, size, percent)
+    more = staged(linked(met, docs, size, percent))
 
     group = components(links.unionByName(more).unionByName(same))
     return every.join(group, every["doc_id"] == group["node"], "left").select(

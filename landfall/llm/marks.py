@@ -10,6 +10,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from landfall.llm.common import shuffles_removed
+
 # Bits of a bitmap; with 8 MB it stays the same however many keys there are.
 MARK_BITS = 1 << 26
 
@@ -20,7 +22,9 @@ def marks_of(keys: DataFrame, column: str, bits: int = MARK_BITS) -> np.ndarray:
     parts = keys.select(F.shiftright(slot, 15).alias("part"), slot.bitwiseAND(F.lit(32767)).alias("bit"))
     out = np.zeros((max(1, bits >> 15), 4096), "u1")
     # One row of 4 KB for every 32768 bits.
-    for row in parts.groupBy("part").agg(F.bitmap_construct_agg("bit").alias("held")).collect():
+    with shuffles_removed(keys.sparkSession):
+        rows = parts.groupBy("part").agg(F.bitmap_construct_agg("bit").alias("held")).collect()
+    for row in rows:
         out[row["part"]] = np.frombuffer(row["held"], "u1")
     return out.reshape(-1)
 

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from landfall.llm.common import read_table
+from landfall.llm.common import read_table, staged
 from landfall.llm.hashing import hashed_words, slices, windows
 from landfall.llm.marks import marked, marks_of
 
@@ -82,7 +82,7 @@ def repeats(docs: DataFrame, size: int = WINDOW) -> DataFrame:
     # Rows equal in id and text stand for one document, so they rank alike.
     order = Window.partitionBy("words").orderBy(F.col("doc_id").asc_nulls_last(), "text_hash", "start")
     later = found.withColumn("place", F.rank().over(order)).filter("place > 1")
-    return later.groupBy("doc_id", "text_hash").agg(F.sort_array(F.collect_set("start")).alias("starts"))
+    return staged(later.groupBy("doc_id", "text_hash").agg(F.sort_array(F.collect_set("start")).alias("starts")))
 
 
 def _with_starts(docs: DataFrame, size: int) -> DataFrame:
