@@ -7,7 +7,8 @@ least the threshold; the result is the group that links connect.  No link is mis
    share one of the first few shingles of that order, so only these are joined.
 2. Documents that share such a shingle meet in tiles of similar size (a size band and the next).
 3. In a tile, two bitmaps bound the overlap from above: every shingle flips one bit, so
-   sets that differ in d shingles differ in at most d bits.
+   sets that differ in d shingles differ in at most d bits.  Pairs that pass a short bitmap
+   are tested by longer ones, whose length follows the size of the set.
 4. Pairs that pass are compared exactly, as arrays of shingles.
 
 Equal sets are joined once.  To spare large groups of near copies all their pairs, each
@@ -53,6 +54,17 @@ def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
             yield np.empty(0, "u8")
 
 
+def bitmap_of(held: np.ndarray, bits: int) -> np.ndarray:
+    """Bytes of a bitmap in which every shingle flips one bit; ``bits`` is a power of two."""
+    return np.packbits((np.bincount((held & np.uint64(bits - 1)).astype("i8"), minlength=bits) & 1).astype("u1"))
+
+
+def differing_bits(x: bytes, y: bytes) -> int:
+    """In how many bits two bitmaps differ, the longer one folded to the length of the shorter."""
+    short, long = sorted((np.frombuffer(x, "u1"), np.frombuffer(y, "u1")), key=len)
+    return int(np.bitwise_count(short ^ np.bitwise_xor.reduce(long.reshape(-1, len(short)))).sum())
+
+
 def common_slots(docs: DataFrame, size: int) -> np.ndarray:
     """Which of 2**COMMON_BITS slots hold shingles that are frequent somewhere in the corpus."""
     shift = np.uint64(64 - COMMON_BITS)
@@ -78,22 +90,23 @@ def profiles(docs: DataFrame, size: int, percent: int) -> DataFrame:
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch["text"]):
-                counts, prints, firsts, bits = [], [], [], []
+                counts, prints, firsts, bits, sketches = [], [], [], [], []
                 for held in shingle_sets(batch["text"][part], size):
                     late = common[(held >> shift).astype("i8")]
                     n = len(held)
                     counts.append(n)
                     prints.append(hashlib.blake2b(held.tobytes(), digest_size=16).digest())
                     firsts.append(np.concatenate((held[~late], held[late]))[:n + -percent * n // 100 + 1 if n else 0].view("i8"))
-                    flips = np.bincount((held & np.uint64(64 * BITMAP_LONGS - 1)).astype("i8"), minlength=64 * BITMAP_LONGS) & 1
-                    bits.append(np.packbits(flips.astype("u1")).view("i8"))
+                    bits.append(bitmap_of(held, 64 * BITMAP_LONGS).view("i8"))
+                    sketches.append(bitmap_of(held, max(64, 1 << n.bit_length())).tobytes())
                 bitmap = np.array(bits).reshape(-1, BITMAP_LONGS)
                 yield pa.RecordBatch.from_arrays(
                     [batch["doc_id"][part], pa.array(counts, pa.int64()), pa.array(prints, pa.binary()), pa.array(firsts, pa.list_(pa.int64())),
+                     pa.array(sketches, pa.binary()),
                      *(pa.array(np.ascontiguousarray(column)) for column in bitmap.T)], names)
 
-    names = ["doc_id", "n_shingles", "print", "first", *BITMAP]
-    schema = "doc_id long, n_shingles long, print binary, first array<long>, " + ", ".join(f"{b} long" for b in BITMAP)
+    names = ["doc_id", "n_shingles", "print", "first", "sketch", *BITMAP]
+    schema = "doc_id long, n_shingles long, print binary, first array<long>, sketch binary, " + ", ".join(f"{b} long" for b in BITMAP)
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(describe, schema)
 
 
@@ -105,9 +118,24 @@ def _may_link(percent: int) -> Column:
     return (100 * F.least(n, m) >= percent * F.greatest(n, m)) & ((100 + percent) * differ <= (100 - percent) * (n + m))
 
 
-def linked(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs ``a``, ``b`` of ids whose sets meet the threshold exactly."""
-    pairs = staged(pairs)
+def promising(pairs: DataFrame, known: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``a``, ``b`` of ids whose sketches leave the threshold open."""
+
+    def test(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            total = batch["n"].to_numpy() + batch["m"].to_numpy()
+            differ = [differing_bits(x.as_py(), y.as_py()) for x, y in zip(batch["x"], batch["y"])]
+            keep = (100 + percent) * np.array(differ, "i8") <= (100 - percent) * total
+            yield batch.select(["a", "b"]).filter(pa.array(keep))
+
+    both = pairs.join(known.select(F.col("doc_id").alias("a"), F.col("n_shingles").alias("n"), F.col("sketch").alias("x")), "a").join(
+        known.select(F.col("doc_id").alias("b"), F.col("n_shingles").alias("m"), F.col("sketch").alias("y")), "b")
+    return both.mapInArrow(test, "a long, b long")
+
+
+def linked(pairs: DataFrame, known: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs ``a``, ``b`` of ids whose sets meet the threshold exactly; ``known`` has their sketches."""
+    pairs = staged(promising(pairs, known, percent))
     marks = marks_of(pairs.select(F.explode(F.array("a", "b")).alias("id")), "id")
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -136,7 +164,8 @@ def near_copies(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = MIN_P
     every = staged(profiles(docs, size, percent))
     known = every.filter("doc_id is not null and n_shingles > 0")
     # Equal sets: the smallest id stands for all.
-    alike = staged(known.groupBy("print").agg(F.min_by(F.struct(*known.columns), "doc_id").alias("row")).select("row.*"))
+    ids = known.groupBy("print").agg(F.min("doc_id").alias("doc_id"))
+    alike = staged(known.join(ids, ["print", "doc_id"]).dropDuplicates(["print", "doc_id"]))
     same = known.select("doc_id", "print").join(alike.select(F.col("doc_id").alias("b"), "print"), "print").filter(
         "doc_id <> b").select(F.col("doc_id").alias("a"), "b")
 
@@ -145,14 +174,14 @@ def near_copies(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = MIN_P
     shared = staged(shared)
     band = F.floor(F.log(F.col("n_shingles")) / F.lit(-math.log(percent / 100)) + 1e-9).cast("int")
     centre = shared.groupBy("doc_id").agg(F.sum("held_by").alias("reach"))
-    rows = staged(shared.join(centre, "doc_id").join(alike.drop("n_shingles", "first", "print"), "doc_id").withColumn("band", band))
+    rows = staged(shared.join(centre, "doc_id").join(alike.drop("n_shingles", "first", "print", "sketch"), "doc_id").withColumn("band", band))
 
     # Each document and the best connected one of its tiles, the most frequent such pair only.
     best = rows.groupBy("shingle").agg(F.max_by(F.struct("doc_id", "n_shingles", *BITMAP), F.struct("reach", "doc_id")).alias("best")).select("shingle", "best.*")
     near = rows.alias("x").join(best.alias("y"), "shingle").filter(F.col("x.doc_id") != F.col("y.doc_id")).filter(_may_link(percent))
     near = near.groupBy(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).agg(F.count("*").alias("n"))
     near = near.groupBy("a").agg(F.max_by("b", F.struct("n", "b")).alias("b"))
-    links = staged(linked(near, docs, size, percent))
+    links = staged(linked(near, alike, docs, size, percent))
 
     # What is left: documents that meet in a tile and are in different groups.
     group = components(links)
@@ -166,7 +195,7 @@ def near_copies(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = MIN_P
     met = left.alias("x").join(lower.alias("y"), (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.band") == F.col("y.tile"))
                                & once & (F.col("x.own") != F.col("y.own")) & _may_link(percent))
     met = met.select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct()
-    more = staged(linked(met, docs, size, percent))
+    more = staged(linked(met, alike, docs, size, percent))
 
     group = components(links.unionByName(more).unionByName(same))
     return every.join(group, every["doc_id"] == group["node"], "left").select(
