@@ -80,7 +80,7 @@ def train_dictionary(texts: list[str]) -> bytes:
 
 def fit_curve(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     """Slope and offset of P(good | x) by Newton's method with a small penalty, so that any input has a solution."""
-    scale = float(np.std(x)) or 1.0
+    scale = float(np.std(x)) if len(x) and np.ptp(x) else 1.0
     rows = np.column_stack([x / scale, np.ones(len(x))])
     theta = np.zeros(2)
     for _ in range(30):

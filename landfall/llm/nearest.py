@@ -29,8 +29,8 @@ SAMPLE_VECTORS = 20_000
 MAX_LISTS = 1024
 # Share of the lists that a query looks into, and the fewest.  Vectors without clusters, as random ones, need
 # many lists for a recall above 0.9; a smaller share does for clustered ones.
-PROBED_SHARE = 0.6
-MIN_PROBED = 8
+PROBED_SHARE = 0.7
+MIN_PROBED = 16
 # Candidates and queries that meet in one tile at most, on average.
 TILE_ROWS = 8192
 TILE_QUERIES = 2048
