@@ -19,15 +19,15 @@ FLOAT_TYPES = ("DOUBLE", "FLOAT")
 INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 
 
-def is_json_array_text(body: Column) -> Column:
-    """True when the text is one JSON array with nothing but white space around it."""
-    return body.rlike(r"(?s)^[\t\n\r ]*\[.*\][\t\n\r ]*$")
-
-
 def parse_array(body: Column) -> Column:
-    """The body as ``array<variant>``, or NULL when it is not a JSON array."""
-    parsed = F.try_variant_get(F.try_parse_json(body), "$", "array<variant>")
-    return F.when(is_json_array_text(body), parsed)
+    """The body as ``array<variant>``, or NULL when it is not one JSON array.
+
+    The body is read as the first of two members of a list, the second being empty: text after
+    the array, or a second array, gives another number of members.  Only single records are
+    variants, so the size limit of a variant does not apply to a whole body.
+    """
+    both = F.from_json(F.concat(F.lit("["), body, F.lit(",[]]")), "array<array<variant>>")
+    return F.transform(F.array(both), lambda x: F.when((F.size(x) == 2) & (F.size(F.get(x, F.lit(1))) == 0), F.get(x, F.lit(0))))[0]
 
 
 def member(value: Column, key: str) -> Column:

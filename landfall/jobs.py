@@ -22,7 +22,7 @@ from landfall.operators import scans as S
 from landfall.operators import sketches as SK
 from landfall.plans.cycle import run_cycle
 from landfall.plans.ledger import Ledger
-from landfall.schemas import MARKET_TRANSACTIONS
+from landfall.schemas import CONTRACT_ITEMS, CONTRACTS, MARKET_TRANSACTIONS
 from landfall.session import configure, shared_dir
 from landfall.sources.tables import read_or_create, read_table, table_path
 from landfall.sources.versions import VersionedStore
@@ -39,9 +39,9 @@ def ledger(spark: SparkSession, tables_dir: str, keep_text: bool = False, staged
     lg = Ledger(
         read_table(spark, tables_dir, "responses"),
         read_table(spark, tables_dir, "accounts"),
-        read_table(spark, tables_dir, "stored_transactions"),
-        read_table(spark, tables_dir, "stored_contracts"),
-        read_table(spark, tables_dir, "stored_contract_items"),
+        read_or_create(spark, table_path(tables_dir, "stored_transactions"), MARKET_TRANSACTIONS),
+        read_or_create(spark, table_path(tables_dir, "stored_contracts"), CONTRACTS),
+        read_or_create(spark, table_path(tables_dir, "stored_contract_items"), CONTRACT_ITEMS),
         keep_text=keep_text,
     )
     if not staged:

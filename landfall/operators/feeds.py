@@ -53,19 +53,18 @@ def feed_summary(tagged: DataFrame, page_size: int = TRANSACTION_PAGE_SIZE) -> D
     )
     last_page, total = F.col("ct_last.page"), F.coalesce(F.col("ct_last.total_pages"), F.lit(1))
     no_pages = F.array().cast("array<int>")
+    at_end = last_page.isNull() | (F.col("ct_last.records") == 0) | (last_page >= total)
     pending = (
         F.when(F.col("ct_failed"), no_pages)
         .when(F.col("ct_pages") == 0, F.array(F.lit(1)))
-        .when(last_page.isNull() | (F.col("ct_last.records") == 0) | (last_page >= total), no_pages)
+        .when(at_end, no_pages)
         .otherwise(F.sequence(last_page + 1, total))
     )
     return (
         agg.withColumn("tx_state", tx_state)
         .withColumn("next_from_id", F.when(F.col("tx_state") == "more", F.col("tx_last.page_min_id")))
         .withColumn("pending_pages", pending)
-        .withColumn(
-            "ct_complete", ~F.col("ct_failed") & (F.col("ct_pages") > 0) & (F.size("pending_pages") == 0)
-        )
+        .withColumn("ct_complete", ~F.col("ct_failed") & (F.col("ct_pages") > 0) & at_end)
         .drop("tx_last", "ct_last", "tx_failed")
     )
 

@@ -105,7 +105,7 @@ class Ledger:
         ``path`` must be a folder of this run; a rerun of the same run rewrites it.
         """
         self.tagged.write.mode("overwrite").partitionBy("endpoint").parquet(path)
-        staged = self.responses.sparkSession.read.parquet(path)
+        staged = self.responses.sparkSession.read.schema(self.tagged.schema).parquet(path)
         self.__dict__["tagged"] = staged
         return self
 
