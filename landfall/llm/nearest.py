@@ -146,7 +146,8 @@ def search(vectors: DataFrame, is_query, k: int = K) -> DataFrame:
                 worst = start[k] if first > k else np.inf
                 near = scan(q, rotated, worst)
                 near = near[ids[near] != query_id]
-                scores = plain[near] @ query
+                # Summed row by row, so that equal vectors have equal scores.
+                scores = (plain[near] * query).sum(axis=1)
                 best = np.lexsort((ids[near], -scores))[:k]
                 out += zip([query_id] * len(best), ids[near[best]].tolist(), scores[best].tolist())
         columns = zip(*out) if out else ([], [], [])

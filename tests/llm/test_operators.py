@@ -163,7 +163,7 @@ def test_nearest_vectors(spark):
     got = nearest.search(table, F.col("vec_id") % 20 == 0).collect()
     hits = 0
     for q in range(0, 600, 20):
-        scores = x @ x[q]
+        scores = (x * x[q]).sum(axis=1)  # equal for equal vectors
         best = [k for k in np.lexsort((np.arange(600), -scores)) if k != q][:20]
         mine = sorted((r for r in got if r["query_id"] == q), key=lambda r: r["rank"])
         assert [r["rank"] for r in mine] == list(range(1, 21))
