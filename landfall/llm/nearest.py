@@ -6,8 +6,8 @@ each block the partial distance of a candidate, scaled up to all columns, is tes
 the distance of the worst neighbour found so far; a candidate that is almost surely
 farther is given up, so most candidates cost a few columns only.
 
-An inner product is turned into a distance by one more column: with every vector padded to
-the same length, the largest inner product is the smallest distance.
+An inner product is turned into a distance by one more column: with every candidate padded to
+the same length, and queries with zero, the largest inner product is the smallest distance.
 
 A list that is large is dealt over many tiles, and each (query, tile) gives its best rows only.
 """
@@ -62,6 +62,14 @@ class Lists:
         rest = np.sqrt(np.maximum(self.longest - np.einsum("ij,ij->i", rows, rows), 0))
         return np.column_stack([rows, rest])
 
+    def place(self, rows: np.ndarray) -> np.ndarray:
+        """Rotated candidates."""
+        return self.pad(rows) @ self.rotation
+
+    def aim(self, queries: np.ndarray) -> np.ndarray:
+        """Rotated queries; their distance to a candidate falls as the inner product grows."""
+        return queries @ self.rotation[:-1]
+
     def nearest_lists(self, rotated: np.ndarray, n: int) -> np.ndarray:
         far = np.einsum("ij,ij->i", self.centres, self.centres) - 2 * rotated @ self.centres.T
         return np.argpartition(far, n - 1, axis=1)[:, :n] if n < far.shape[1] else np.tile(np.arange(n), (len(rotated), 1))
@@ -111,9 +119,9 @@ def search(vectors: DataFrame, is_query, k: int = K) -> DataFrame:
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                rotated = lists.pad(vectors_of(batch["x"])) @ lists.rotation
-                own = pa.array(lists.nearest_lists(rotated, 1)[:, 0].astype("i4"))
-                probes = pa.array(list(lists.nearest_lists(rotated, lists.probes).astype("i4")), pa.list_(pa.int32()))
+                x = vectors_of(batch["x"])
+                own = pa.array(lists.nearest_lists(lists.place(x), 1)[:, 0].astype("i4"))
+                probes = pa.array(list(lists.nearest_lists(lists.aim(x), lists.probes).astype("i4")), pa.list_(pa.int32()))
                 yield pa.RecordBatch.from_arrays([batch["vec_id"], batch["x"], batch["is_query"], own, probes],
                                                  ["vec_id", "x", "is_query", "list", "probes"])
 
@@ -135,9 +143,9 @@ def search(vectors: DataFrame, is_query, k: int = K) -> DataFrame:
         if left.num_rows and right.num_rows:
             left = left.sort_by("vec_id")
             ids, plain = left["vec_id"].to_numpy(), vectors_of(left["x"])
-            rotated = np.asfortranarray(lists.pad(plain) @ lists.rotation)
+            rotated = np.asfortranarray(lists.place(plain))
             asking = vectors_of(right["asked"])
-            turned = lists.pad(asking) @ lists.rotation
+            turned = lists.aim(asking)
             first = min(len(ids), 4 * k)
             for query_id, query, q in zip(right["query_id"].to_pylist(), asking, turned):
                 start = rotated[:first] - q
