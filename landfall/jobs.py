@@ -7,8 +7,6 @@ Every job reads them with declared schemas and returns a lazy DataFrame.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,7 +47,7 @@ def ledger(spark: SparkSession, tables_dir: str, keep_text: bool = False, staged
     shared = shared_dir(spark)
     if shared is None:
         return lg.persist_exchanges()
-    return lg.stage(f"{shared.rstrip('/')}/landfall-stage-{uuid.uuid4().hex}")
+    return lg.stage(shared)
 
 
 def _text(records: DataFrame) -> DataFrame:
@@ -257,6 +255,12 @@ def item_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ledger(spark, tables_dir).item_requests
 
 
+def item_request_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Item requests still open, numbered per poll and account in the order the collector sends them."""
+    lg = ledger(spark, tables_dir)
+    return I.request_batches(lg.item_requests, lg.tagged, lg.contract_records)
+
+
 def attach_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Item records of each request's last ok answer, stamped with the requested contract id."""
     return _text(ledger(spark, tables_dir, keep_text=True).item_records).select(
@@ -306,6 +310,24 @@ def ingest_cycle(spark: SparkSession, tables_dir: str, out_root: str | None = No
     return store.read("ingest_counts", version).withColumn("version", F.lit(version))
 
 
+def rebuild_tables(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    """Build the three tables from the landing area alone and publish them as one version.
+
+    For a first run, or after the stored tables were lost.  Writes under ``out_root``, by default a
+    folder of the session's warehouse.  Returns one row per row of the new tables.
+    """
+    configure(spark)
+    empty = [spark.createDataFrame([], layout) for layout in (MARKET_TRANSACTIONS, CONTRACTS, CONTRACT_ITEMS)]
+    lg = Ledger(read_table(spark, tables_dir, "responses"), read_table(spark, tables_dir, "accounts"), *empty)
+    store = VersionedStore(spark, out_root or f"{spark.conf.get('spark.sql.warehouse.dir')}/landfall_rebuilt")
+    version = run_cycle(lg, store)
+    keys = {"market_transactions": "transaction_id", "contracts": "contract_id", "contract_items": "record_id"}
+    parts = [store.read(table, version).select(F.lit(table).alias("table"), F.col(key).alias("record_key"), "*")
+             for table, key in keys.items()]
+    both = parts[0].unionByName(parts[1], allowMissingColumns=True).unionByName(parts[2], allowMissingColumns=True)
+    return both.select("table", "record_key", "character_id", "type_id", "type_name", "status")
+
+
 def migrate_stored_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored transactions table in its fixed ten-column layout, created empty when absent."""
     return read_or_create(spark, table_path(tables_dir, "stored_transactions"), MARKET_TRANSACTIONS)
@@ -364,6 +386,12 @@ def batch_key_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return frames[0].unionByName(frames[1]).unionByName(frames[2])
 
 
+def market_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trades and prices per item type and day of the stored transactions."""
+    configure(spark)
+    return R.market_history(read_or_create(spark, table_path(tables_dir, "stored_transactions"), MARKET_TRANSACTIONS))
+
+
 def late_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     lg = ledger(spark, tables_dir, staged=False)
     polls = read_table(spark, tables_dir, "polls")

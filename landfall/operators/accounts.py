@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.operators.joins import join_dimension
-
 
 # Configured-account tagging in plain SQL over the landed tables, used to cross-check the plan.
 TAG_ACCOUNTS_SQL = """
@@ -32,4 +30,4 @@ def account_numbers(accounts: DataFrame) -> DataFrame:
 
 def tag_accounts(exchanges: DataFrame, accounts: DataFrame) -> DataFrame:
     """Keep exchanges of configured accounts and attach the account's processing number."""
-    return join_dimension(exchanges, account_numbers(accounts).select("character_id", "account_no"), ["character_id"])
+    return exchanges.join(account_numbers(accounts).select("character_id", "account_no"), "character_id")

@@ -29,13 +29,22 @@ def envelope_problem(df: DataFrame):
     )
 
 
-def usable_exchanges(raw: DataFrame) -> DataFrame:
-    """One row per distinct response_id with a usable envelope; every landed column unchanged.
+def usable_landings(raw: DataFrame) -> DataFrame:
+    """Landed rows with a usable envelope, repeats included; the endpoint check reaches the scan."""
+    return raw.filter(F.col("endpoint").isin(*ENDPOINTS)).filter(
+        (F.col("endpoint") != "contract_items") | F.col("contract_id").isNotNull()
+    ).select(*names(RESPONSES))
 
-    Repeated landings are identical copies, so any copy may stand for the exchange.
-    The shuffle is on response_id, which no account or item type can skew.
+
+def one_per_exchange(landings: DataFrame) -> DataFrame:
+    """One row per distinct response_id.
+
+    Repeated landings are identical copies, so any copy may stand for the exchange.  The
+    other keys are equal in all copies; naming them lets filters on them pass to the scan.
+    The shuffle is spread by response_id, which no account or item type can skew, and holds
+    only the columns that are read later.
     """
-    return raw.filter(envelope_problem(raw).isNull()).dropDuplicates(["response_id"]).select(*names(RESPONSES))
+    return landings.dropDuplicates(["response_id", "poll_id", "character_id", "endpoint"])
 
 
 def unusable_exchanges(raw: DataFrame) -> DataFrame:

@@ -28,7 +28,7 @@ def feed_summary(tagged: DataFrame, page_size: int = TRANSACTION_PAGE_SIZE) -> D
 
     Columns: poll_id, character_id, account_no, tx_state (done, more, missing, failed),
     next_from_id, tx_pages/records/retries, ct_failed, ct_pages/records/retries,
-    pending_pages (contract pages still to fetch) and ct_complete.
+    next_page and final_page (contract pages still to fetch, NULL for none) and ct_complete.
     """
     endpoint, label = F.col("endpoint"), F.col("label")
     tx, ct = endpoint == "transactions", endpoint == "contracts"
@@ -52,18 +52,13 @@ def feed_summary(tagged: DataFrame, page_size: int = TRANSACTION_PAGE_SIZE) -> D
         .otherwise(F.lit("more"))
     )
     last_page, total = F.col("ct_last.page"), F.coalesce(F.col("ct_last.total_pages"), F.lit(1))
-    no_pages = F.array().cast("array<int>")
     at_end = last_page.isNull() | (F.col("ct_last.records") == 0) | (last_page >= total)
-    pending = (
-        F.when(F.col("ct_failed"), no_pages)
-        .when(F.col("ct_pages") == 0, F.array(F.lit(1)))
-        .when(at_end, no_pages)
-        .otherwise(F.sequence(last_page + 1, total))
-    )
+    next_page = F.when(F.col("ct_failed"), None).when(F.col("ct_pages") == 0, 1).when(~at_end, last_page + 1)
     return (
         agg.withColumn("tx_state", tx_state)
         .withColumn("next_from_id", F.when(F.col("tx_state") == "more", F.col("tx_last.page_min_id")))
-        .withColumn("pending_pages", pending)
+        .withColumn("next_page", next_page)
+        .withColumn("final_page", F.when(F.col("ct_pages") == 0, 1).otherwise(total))
         .withColumn("ct_complete", ~F.col("ct_failed") & (F.col("ct_pages") > 0) & at_end)
         .drop("tx_last", "ct_last", "tx_failed")
     )
@@ -74,7 +69,9 @@ def keyset_cursors(summary: DataFrame) -> DataFrame:
 
 
 def pending_pages(summary: DataFrame) -> DataFrame:
-    return summary.select("poll_id", "character_id", F.explode("pending_pages").alias("page"))
+    return summary.filter(F.col("next_page").isNotNull()).select(
+        "poll_id", "character_id", F.explode(F.sequence("next_page", "final_page")).alias("page")
+    )
 
 
 def feed_status(summary: DataFrame) -> DataFrame:

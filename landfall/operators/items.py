@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from landfall.functions import json as J
-from landfall.operators.envelope import DEGRADED, OK
+from landfall.operators.envelope import DEGRADED, OK, RETRY
 from landfall.operators.scans import explode_elements
 
 ITEM_CONTRACT_TYPES = ("item_exchange", "auction")
@@ -97,3 +97,22 @@ def failed_item_requests(requests: DataFrame, answers: DataFrame) -> DataFrame:
     return joined.withColumn("outcome", outcome).filter(F.col("outcome").isNotNull()).select(
         "poll_id", "character_id", "contract_id", "outcome", (F.col("_latest") > place).alias("asked_again")
     )
+
+
+def request_batches(requests: DataFrame, exchanges: DataFrame, contract_records: DataFrame) -> DataFrame:
+    """Item requests nobody has answered yet, numbered as the collector sends them.
+
+    Any answer but a rate limit closes a request.  An account's open requests of a poll are
+    numbered in the order in which its contract pages first list the contracts.
+    """
+    key = ["poll_id", "character_id", "contract_id"]
+    closed = exchanges.filter((F.col("endpoint") == "contract_items") & (F.col("label") != RETRY)).select(*key)
+    e = F.col("element")
+    listed = contract_records.select(
+        "poll_id", "character_id", F.when(J.is_object(e), J.integer_or_null(J.member(e, "contract_id"))).alias("contract_id"),
+        J.string_or_null(J.member(e, "type")).alias("type"), F.struct("request_no", "pos").alias("place"),
+    ).filter(F.col("type").isin(*ITEM_CONTRACT_TYPES)).groupBy(*key).agg(F.min("place").alias("place"))
+    order = Window.partitionBy("poll_id", "character_id").orderBy("place", "contract_id")
+    return requests.join(closed, key, "left_anti").join(listed, key).select(
+        "poll_id", "character_id", "account_no", F.row_number().over(order).alias("send_no"), "contract_id"
+    )

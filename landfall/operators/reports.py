@@ -237,7 +237,7 @@ def chain_parents(pages: DataFrame) -> DataFrame:
     return nodes.join(links, "response_id", "left")
 
 
-def keyset_chain_walk(pages: DataFrame, max_rounds: int = 64) -> DataFrame:
+def keyset_chain_walk(pages: DataFrame) -> DataFrame:
     """Depth of each transaction page along its poll's cursor chain; NULL for pages the chain does not reach.
 
     A page with no cursor starts a chain at depth 1.  Depths come from pointer jumping:
@@ -253,7 +253,7 @@ def keyset_chain_walk(pages: DataFrame, max_rounds: int = 64) -> DataFrame:
     )
     spark = pages.sparkSession
     checkpointing = spark.sparkContext.getCheckpointDir() is not None
-    for _ in range(max_rounds):
+    while True:
         step = state.select(F.col("node").alias("_n"), F.col("anc").alias("_a"), F.col("hops").alias("_h"))
         moved = state.join(step, F.col("anc") == F.col("_n")).select(
             "node", F.col("_a").alias("anc"), (F.col("hops") + F.col("_h")).alias("hops"),
@@ -269,3 +269,29 @@ def keyset_chain_walk(pages: DataFrame, max_rounds: int = 64) -> DataFrame:
         F.col("node").alias("response_id"), F.when(F.col("_starts"), F.col("hops") + 1).cast("int").alias("depth")
     )
     return edges.select("response_id", "poll_id", "character_id", "request_no").join(depth, "response_id")
+
+
+# Trades per item type and day in plain SQL over the stored table, used to cross-check the plan.
+MARKET_HISTORY_SQL = """
+SELECT type_id, CAST(date AS DATE) AS day, count(*) AS trades, CAST(sum(quantity) AS BIGINT) AS volume,
+       min(unit_price) AS lowest, max(unit_price) AS highest, sum(unit_price * quantity) / sum(quantity) AS average,
+       last(unit_price ORDER BY date, transaction_id) AS closing
+FROM stored_transactions
+WHERE date IS NOT NULL AND type_id IS NOT NULL AND unit_price IS NOT NULL AND quantity >= 1
+GROUP BY ALL
+"""
+
+
+def market_history(transactions: DataFrame) -> DataFrame:
+    """Trades, volume and lowest, highest, average and closing price per item type and day.
+
+    Rows without a date, type, price or positive quantity are left out.  One item type may hold
+    most trades: all measures are partially aggregated before the shuffle.
+    """
+    price, quantity = F.col("unit_price"), F.col("quantity")
+    traded = transactions.dropna(subset=["date", "type_id", "unit_price"]).filter(quantity >= 1)
+    return traded.groupBy("type_id", F.to_date("date").alias("day")).agg(
+        F.count(F.lit(1)).alias("trades"), F.sum(quantity).alias("volume"), F.min(price).alias("lowest"),
+        F.max(price).alias("highest"), (F.sum(price * quantity) / F.sum(quantity)).alias("average"),
+        F.max_by(price, F.struct("date", "transaction_id")).alias("closing"),
+    )

@@ -19,14 +19,14 @@ HEAVY_SHARE = 0.045
 
 def distinct_estimate(rows: DataFrame, group: str, value: str) -> DataFrame:
     """Per group, the number of distinct non-null ``value``: a mergeable HLL sketch for
-    large groups, an exact count for groups the sketch puts below ``EXACT_BELOW``."""
+    large groups, an exact count for groups the sketch puts below ``EXACT_BELOW``, 0 for groups without values."""
     present = rows.filter(F.col(value).isNotNull())
-    sketch = present.groupBy(group).agg(
+    sketch = rows.groupBy(group).agg(
         F.hll_sketch_estimate(F.hll_sketch_agg(value, HLL_LG_K)).alias("_sketch")
     )
     small = sketch.filter(F.col("_sketch") < EXACT_BELOW).select(group)
     exact = (
-        present.join(F.broadcast(small), group, "left_semi")
+        present.join(small, group, "left_semi")
         .select(group, value).distinct()
         .groupBy(group).agg(F.count(F.lit(1)).alias("_exact"))
     )

@@ -6,8 +6,8 @@ DataFrames and Spark can reuse their exchanges inside one query.
 
 Data flow::
 
-    responses --envelope check, dedupe on response_id, parse bodies once--> labeled
-    labeled x accounts --------------------------------------------------> tagged
+    responses --envelope check, parse and label bodies, one row per response_id--> labeled
+    the same for responses x accounts ---------------------------------------------> tagged
     tagged --per (poll, account) decisions--> summary --> kept exchanges
     kept --explode--> transaction / contract / name records; item requests --> item records
     records --validate, type, name--> decoded rows + quarantine
@@ -16,6 +16,7 @@ Data flow::
 
 from __future__ import annotations
 
+import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -43,6 +44,7 @@ class Ledger:
                  keep_text: bool = False):
         self.responses = responses
         self.keep_text = keep_text
+        self._staged = None
         self.accounts = accounts
         self._stored = {
             "market_transactions": stored_transactions,
@@ -61,7 +63,7 @@ class Ledger:
     @cached_property
     def exchanges(self) -> DataFrame:
         """One row per distinct usable exchange, every landed column unchanged."""
-        return E.usable_exchanges(self.responses)
+        return E.one_per_exchange(E.usable_landings(self.responses))
 
     @cached_property
     def unusable(self) -> DataFrame:
@@ -69,11 +71,16 @@ class Ledger:
 
     @cached_property
     def labeled(self) -> DataFrame:
-        return E.label_exchanges(self.exchanges, self.keep_text)
+        return E.one_per_exchange(E.label_exchanges(E.usable_landings(self.responses), self.keep_text))
 
     @cached_property
     def tagged(self) -> DataFrame:
-        return A.tag_accounts(self.labeled, self.accounts)
+        """Labelled exchanges of configured accounts; bodies of other accounts are never parsed.
+
+        Repeats go after labelling, so jobs that need labels only never shuffle a body.
+        """
+        landings = A.tag_accounts(E.usable_landings(self.responses), self.accounts)
+        return E.one_per_exchange(E.label_exchanges(landings, self.keep_text))
 
     @cached_property
     def summary(self) -> DataFrame:
@@ -96,21 +103,30 @@ class Ledger:
         self.__dict__["tagged"] = self.tagged.persist()
         return self
 
-    def stage(self, path: str) -> "Ledger":
+    def stage(self, base: str) -> "Ledger":
         """Write the parsed, labelled exchanges once as a table partitioned by endpoint, and read on from it.
 
         Every output of the run then shares one parse: the feed decisions read only the
         small label columns, each record branch reads only its endpoint's partition, and
         the lineage is cut at a table on shared storage that survives executor loss.
-        ``path`` must be a folder of this run; a rerun of the same run rewrites it.
+        It goes to a new folder under ``base``, which ``release`` or the end of the application removes.
         """
-        self.tagged.write.mode("overwrite").partitionBy("endpoint").parquet(path)
+        path = f"{base.rstrip('/')}/landfall-stage-{uuid.uuid4().hex}"
+        self.tagged.write.partitionBy("endpoint").parquet(path)
+        self._staged = self.responses.sparkSession._jvm.org.apache.hadoop.fs.Path(path)
+        self._file_system().deleteOnExit(self._staged)
         staged = self.responses.sparkSession.read.schema(self.tagged.schema).parquet(path)
         self.__dict__["tagged"] = staged
         return self
 
+    def _file_system(self):
+        return self._staged.getFileSystem(self.responses.sparkSession._jsc.hadoopConfiguration())
+
     def release(self) -> None:
-        if "tagged" in self.__dict__:
+        """Drop what ``stage`` or ``persist_exchanges`` kept; outputs not written yet can't be read afterwards."""
+        if self._staged is not None:
+            self._file_system().delete(self._staged, True)
+        elif "tagged" in self.__dict__:
             self.__dict__["tagged"].unpersist()
 
     # -- records -----------------------------------------------------------------------------

@@ -36,3 +36,35 @@ def test_first_run_and_empty_landing(spark, data_dir, tmp_path):
         (table.limit(0) if name == "responses" else table).write.parquet(str(tmp_path / f"{name}.parquet"))
     for job in (jobs.ingest_transactions, jobs.ingest_contracts, jobs.ingest_contract_items):
         assert job(spark, str(tmp_path)).count() == 0
+
+
+def test_first_run_equals_ingest_without_stored_tables(spark, data_dir, tmp_path):
+    source = os.path.join(data_dir, "sf0.001")
+    for name in ("responses", "accounts"):
+        read_table(spark, source, name).write.parquet(str(tmp_path / f"{name}.parquet"))
+    built = jobs.rebuild_tables(spark, str(tmp_path), str(tmp_path / "out"))
+    for table, key, job in (("market_transactions", "transaction_id", jobs.ingest_transactions),
+                            ("contract_items", "record_id", jobs.ingest_contract_items)):
+        want = sorted(r[0] for r in job(spark, str(tmp_path)).select(key).collect())
+        assert want and sorted(r[0] for r in built.filter(F.col("table") == table).select("record_key").collect()) == want
+    assert not list((tmp_path / "out" / "_staging").glob("landfall-stage-*"))
+
+
+def test_request_batches_are_open_and_in_page_order(spark, data_dir):
+    source = os.path.join(data_dir, "sf0.001")
+    got = jobs.item_request_batches(spark, source).collect()
+    asked = {tuple(r)[:4] for r in jobs.item_requests(spark, source).select("poll_id", "character_id", "account_no", "contract_id").collect()}
+    answered = {tuple(r) for r in read_table(spark, source, "responses").filter(
+        "endpoint = 'contract_items' and not (http_status <=> 420)").select("poll_id", "character_id", "contract_id").collect()}
+    assert {(r["poll_id"], r["character_id"], r["account_no"], r["contract_id"]) for r in got} == {
+        a for a in asked if (a[0], a[1], a[3]) not in answered}
+    batches = {}
+    for r in got:
+        batches.setdefault((r["poll_id"], r["character_id"]), []).append(r["send_no"])
+    assert all(sorted(b) == list(range(1, len(b) + 1)) for b in batches.values())
+
+
+def test_label_jobs_shuffle_no_body(spark, data_dir):
+    plan = jobs.feed_status(spark, os.path.join(data_dir, "sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    kept = [line for line in plan.splitlines() if "HashAggregate" in line or "SortAggregate" in line]
+    assert kept and not any("first(body" in line or "first(elements" in line for line in kept)

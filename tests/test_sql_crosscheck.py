@@ -10,7 +10,7 @@ import pytest
 from landfall import jobs
 from landfall.operators.accounts import TAG_ACCOUNTS_SQL
 from landfall.operators.envelope import LANDED_EXCHANGES_SQL
-from landfall.operators.reports import ACCOUNT_COVERAGE_SQL, LATE_RESPONSES_SQL, REPEATED_LANDINGS_SQL
+from landfall.operators.reports import ACCOUNT_COVERAGE_SQL, LATE_RESPONSES_SQL, MARKET_HISTORY_SQL, REPEATED_LANDINGS_SQL
 from tests.compare import norm, rows_of
 
 TABLES = ["responses", "accounts", "polls", "stored_transactions", "stored_contracts", "stored_contract_items"]
@@ -20,6 +20,7 @@ CASES = [
     ("repeated_landings", REPEATED_LANDINGS_SQL),
     ("account_coverage", ACCOUNT_COVERAGE_SQL),
     ("late_responses", LATE_RESPONSES_SQL),
+    ("market_history", MARKET_HISTORY_SQL),
 ]
 
 
