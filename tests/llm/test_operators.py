@@ -90,13 +90,43 @@ def test_suffix_tree_base_scores_and_sum(docs, rows):
         assert r["score"] < 0
 
 
-def test_suffix_tree_states_equal_longest_suffixes(docs):
-    import pyarrow as pa
-    tree = suffix_tree.grow(suffix_tree.counts(docs))
-    assert np.allclose((10.0 ** tree.log10).sum(axis=1), 1, atol=1e-3)
-    together = tree.scores(*suffix_tree.as_bytes(pa.array(["abc de", "", "fé"])))
-    apart = [tree.scores(*suffix_tree.as_bytes(pa.array([t])))[0] for t in ("abc de", "", "fé")]
-    assert np.allclose(together, apart)
+def longest_suffix_scores(rows, least, divergence, prior, depth):
+    """Scores by id with every context in one dictionary, and the contexts kept."""
+    read = {k: b"\n" * depth + b" ".join((t or "").encode().lower().split()) + b"\n" for k, t, *_ in rows}
+    follows = {}
+    for k, text in read.items():
+        if zlib.crc32(str(k).encode()) % 5 != 1:
+            for at in range(depth, len(text)):
+                for size in range(depth + 1):
+                    follows.setdefault(text[at - size:at], Counter())[text[at]] += 1
+    chance, kept = {None: np.full(256, 1 / 256)}, set()
+    for name in sorted(follows, key=len):
+        n = np.array([follows[name][b] for b in range(256)])
+        if n.sum() >= least:
+            before = chance[name[1:] if name else None]
+            chance[name] = (n + prior * before) / (n.sum() + prior)
+            assert chance[name].sum() == pytest.approx(1)
+            if (chance[name] * np.log(chance[name] / before)).sum() >= divergence:
+                kept.add(name)
+    longest = lambda text, at: next((text[at - size:at] for size in range(depth, -1, -1) if text[at - size:at] in kept), None)
+    return {k: sum(log10(chance[longest(t, at)][t[at]]) for at in range(depth, len(t))) for k, t in read.items()}, kept
+
+
+def test_suffix_tree_scores_equal_longest_suffixes(docs, rows, monkeypatch):
+    monkeypatch.setattr(suffix_tree, "CHUNK_BYTES", 10_000)
+    want, kept = longest_suffix_scores(rows, suffix_tree.MIN_COUNT, suffix_tree.MIN_DIVERGENCE, suffix_tree.PRIOR_PLACES, suffix_tree.DEPTH)
+    assert max(map(len, kept)) == suffix_tree.DEPTH
+    got = {r["doc_id"]: r["score"] for r in suffix_tree.score(docs).collect()}
+    assert got == pytest.approx(want, rel=1e-5)
+
+
+def test_rare_contexts_are_learnt_in_a_large_corpus(spark):
+    """What follows "zq" is learnt from 40 places, however much other text there is."""
+    texts = ["zqx"] * 40 + ["lorem ipsum dolor sit amet " * 4000] * 30
+    known = [k for k in range(1, 200) if zlib.crc32(str(k).encode()) % 5 != 1]
+    table = [*zip(known, texts), (1000, "zqx"), (1001, "zqm")]
+    got = {r["doc_id"]: r["score"] for r in suffix_tree.score(spark.createDataFrame(table, "doc_id long, text string")).collect()}
+    assert got[1000] - got[1001] > 2.5
 
 
 def test_listed_when_fetched(spark):
