@@ -33,8 +33,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Pieces of the documents with their places in training sequences."""
-    return packing.pack(packing.tokenize(docs, packing.tokenizer_definition()))
+    """Pieces of the documents with their tokens and their places in training sequences."""
+    return packing.pack(packing.tokenize(docs, packing.tokenizer_definition(), with_ids=True))
 
 
 STAGES = [

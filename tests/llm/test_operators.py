@@ -155,6 +155,13 @@ def test_packing_round_trip(docs, rows):
         assert [o for o, _ in held] == [sum(n for _, n in held[:k]) for k in range(len(held))] and sum(n for _, n in held) <= 256
 
 
+def test_pipeline_keeps_the_tokens(spark, docs, rows):
+    import corpus_pipeline
+    got = corpus_pipeline.pack_sequences(spark, docs, "").collect()
+    assert len({r["doc_id"] for r in got}) == len(rows)
+    assert all(len(r["ids"]) == 4 * r["length"] and zlib.crc32(r["ids"]) == r["ids_crc32"] for r in got)
+
+
 def test_fullest_combination_is_the_best():
     r = random.Random(1)
     for _ in range(200):
