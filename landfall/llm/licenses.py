@@ -1,7 +1,8 @@
 """License scans: find license notices in documents by exact set similarity.
 
-A text block (a line) matches a template when it holds at least CONTAINMENT of the
-template's distinct words.  Template words are ordered by how often they occur in the
+A text block matches a template when it holds at least CONTAINMENT of the template's
+distinct words.  Blocks are the lines, and all runs of words about as long as the template,
+wherever lines end in them, so that wrapped notices are found.  Template words are ordered by how often they occur in the
 whole corpus, rarest first.  A matching block must hold one of a template's first words
 in that order (prefix filter), have enough distinct words (length filter), and, given
 where its first common word stands in both orders, still be able to reach the
@@ -12,6 +13,7 @@ Plain license names that stand as consecutive words are found as well.
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Iterator
 
@@ -40,6 +42,7 @@ TEMPLATES = {
     "notice:cc-by-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License",
     "grant:mit": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
     "grant:bsd": "Redistribution and use in source and binary forms, with or without modification, are permitted",
+    "notice:all-rights-reserved": "All rights reserved",
     "reserved": "All rights reserved. No part of this publication may be reproduced without permission",
 }
 
@@ -59,6 +62,8 @@ class Notices:
         order = sorted(set().union(*words.values()), key=lambda w: (frequency.get(w, 0), w))
         self.rank = {w: k for k, w in enumerate(order)}
         self.templates = {}
+        # The template's words and the length of a run that may hold them with others between.
+        self.runs = {label: (words[label], math.ceil(len(plain_words(text)) / containment)) for label, text in templates.items()}
         self.starts: dict[bytes, list[str]] = {}
         for label, found in words.items():
             ranks = sorted(self.rank[w] for w in found)
@@ -85,6 +90,35 @@ class Notices:
                 found[label] = common / len(ranks)
         return found
 
+    def match_runs(self, words: list[bytes]) -> dict[str, float]:
+        """Best containment of each template that a run of the text's words meets."""
+        starts: dict[str, list[int]] = {}
+        for k, word in enumerate(words):
+            for label in self.starts.get(word, ()):
+                starts.setdefault(label, []).append(k)
+        found = {}
+        for label, at in starts.items():
+            wanted, size = self.runs[label]
+            best = begin = end = 0
+            held: Counter = Counter()
+            for start in at:
+                # Only runs that hold a first word can match; stretches that overlap are read once.
+                if start - size + 1 > end:
+                    held.clear()
+                    begin = end = start - size + 1
+                for k in range(end, min(start + size, len(words))):
+                    if k - size >= begin and (old := words[k - size]) in wanted:
+                        held[old] -= 1
+                        if not held[old]:
+                            del held[old]
+                    if words[k] in wanted:
+                        held[words[k]] += 1
+                        best = max(best, len(held))
+                end = min(start + size, len(words))
+            if best >= self.templates[label][1]:
+                found[label] = best / len(wanted)
+        return found
+
 
 def template_frequency(docs: DataFrame, templates: dict[str, str]) -> dict[bytes, int]:
     """How often each template word occurs in all documents; as many entries as the templates have words."""
@@ -134,6 +168,7 @@ def scan(docs: DataFrame, templates: dict[str, str] = TEMPLATES, phrases: dict[s
                 starts = [k for found in at.values() for k in found]
                 best: dict[str, float] = {}
                 if not notices.starts.keys().isdisjoint(words):
+                    best = notices.match_runs(words)
                     for block in text.split("\n"):
                         for label, share in notices.match(plain_words(block)).items():
                             best[label] = max(share, best.get(label, 0.0))

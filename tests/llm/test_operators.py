@@ -246,6 +246,30 @@ def test_license_names_and_notices(docs, rows):
     assert all(r["n_base"] == 0 and r["first_word"] is None and r["labels"] == "" for k, r in got.items() if k != rows[-1][0])
 
 
+def test_wrapped_license_notices(spark):
+    """Made-up documents with common notices, broken over lines in several places."""
+    bsd = "Redistribution and use in source and binary forms, with or without modification, are permitted"
+    texts = ["filler " * 50 + bsd.replace("without ", "without\n * ") + " provided that", "\n".join(bsd.split()),
+             "Page 3\nAll rights reserved.\n", "All rights\nreserved", "reserved " + "word " * 9 + "\nall rights", bsd[:40] + "\n" * 3 + "word " * 30 + bsd[40:]]
+    got = licenses.scan(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert [r["labels"] for r in sorted(got, key=lambda r: r["doc_id"])] == [
+        "grant:bsd", "grant:bsd", "notice:all-rights-reserved", "notice:all-rights-reserved", "", ""]
+
+
+def test_runs_of_words_equal_all_windows():
+    import random
+    r = random.Random(5)
+    notices = licenses.Notices({"x": "a b c d e", "y": "f g a"}, {b"a": 9, b"b": 5}, 0.8)
+    for _ in range(500):
+        words = [w.encode() for w in r.choices("abcdefghijklmnop", k=r.randint(1, 60))]
+        want = {}
+        for label, (wanted, size) in notices.runs.items():
+            best = max(len(wanted.intersection(words[k:k + size])) for k in range(len(words)))
+            if best >= notices.templates[label][1]:
+                want[label] = best / len(wanted)
+        assert notices.match_runs(words) == want
+
+
 def test_empty_tables(docs, labels):
     none = docs.limit(0)
     for result in (quality_rules.judge(none, labels), source_mix.mix(none), suffix_tree.score(none), jaccard.near_copies(none),
