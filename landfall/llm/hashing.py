@@ -16,6 +16,8 @@ _FOLDED = _BYTE.copy()
 _FOLDED[65:91] = _BYTE[97:123]
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
+# Every ASCII character but letters and digits.
+NOT_ALPHANUMERIC = np.array([c < 128 and not chr(c).isalnum() for c in range(256)])
 _BASE, _STEP = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD1342543DE82EF95)
 
 
@@ -42,10 +44,11 @@ def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
         first = last
 
 
-def hashed_words(texts: pa.Array, fold_case: bool = False) -> tuple[np.ndarray, np.ndarray]:
+def hashed_words(texts: pa.Array, fold_case: bool = False, between: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every word, and where each text's words start (one entry more than texts).
 
-    Words are separated by ASCII white space; ``fold_case`` takes A-Z as a-z.  NULL texts have no words.
+    Words are separated by the bytes marked in ``between``, ASCII white space by default; ``fold_case``
+    takes A-Z as a-z.  NULL texts have no words.
     """
     texts = pc.fill_null(texts, "").cast(pa.large_string())
     offsets = np.frombuffer(texts.buffers()[1], "i8")[texts.offset:texts.offset + len(texts) + 1]
@@ -54,7 +57,7 @@ def hashed_words(texts: pa.Array, fold_case: bool = False) -> tuple[np.ndarray,
     bounds = offsets - offsets[0]
     if not len(data):
         return np.empty(0, "u8"), np.zeros(len(bounds), "i8")
-    inside = ~_SPACE[data]
+    inside = ~between[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[bounds] = True
     starts = np.flatnonzero(inside & (edge[:-1] | ~np.concatenate(([False], inside[:-1]))))
