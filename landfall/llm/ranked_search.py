@@ -26,9 +26,10 @@ from landfall.llm.hashing import NOT_ALPHANUMERIC, hashed_words, mixed, slices
 RESULTS = 50
 # Queries answered in one pass; more of them take more passes.
 QUERIES_AT_ONCE = 2000
-# Documents of a block, and bits per key; a very long text has fewer, which makes its bounds less tight.
+# Documents of a block, bits per key and how many of them a key sets; a very long text has fewer bits, which makes its bounds less tight.
 BLOCK_DOCS = 256
-BITS_PER_KEY = 8
+BITS_PER_KEY = 16
+BITS_SET = 4
 MAX_BITS = 1 << 20
 # A term that occurs n times has a key for each level up to n.
 LEVELS = [1, 2, 3, 5, *(2**k + 1 for k in range(3, 40))]
@@ -42,10 +43,11 @@ def term_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return hashed_words(texts, fold_case=True, between=NOT_ALPHANUMERIC)
 
 
-def places(terms: np.ndarray, level: int, bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """The two rows that a term's key for a level sets in a matrix with ``bits`` rows."""
+def places(terms: np.ndarray, level: int, bits: int) -> list[np.ndarray]:
+    """The rows that a term's key for a level sets in a matrix with ``bits`` rows."""
     key = mixed(terms + np.uint64(level * 0x9E3779B97F4A7C15 % 2**64))
-    return (key & np.uint64(bits - 1)).astype("i8"), (key >> np.uint64(40) & np.uint64(bits - 1)).astype("i8")
+    step = key >> np.uint64(32) | np.uint64(1)
+    return [(key + np.uint64(k) * step & np.uint64(bits - 1)).astype("i8") for k in range(BITS_SET)]
 
 
 def positions(sorted_terms: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -133,10 +135,9 @@ class Queries:
         most = np.zeros((len(self.terms), len(lengths)), "f4")
         rows, before = np.arange(len(self.terms)), np.zeros(len(lengths))
         shown = None
-        for level, least in enumerate(LEVELS):
-            first, second = places(self.terms[rows], level, len(matrix))
-            both = matrix[first] & matrix[second]
-            shown = both if shown is None else shown & both
+        for level in range(len(LEVELS) - 1):
+            for place in places(self.terms[rows], level, len(matrix)):
+                shown = matrix[place] if shown is None else shown & matrix[place]
             some = shown.any(axis=1)
             rows, shown = rows[some], shown[some]
             if not len(rows):

@@ -3,7 +3,8 @@
 Vectors are scaled to length one and rounded to 8 bits.  They are packed into blocks, and any two
 blocks that can hold a link meet in a tile, where one product of small integers estimates all
 cosines.  Each vector carries the length of its rounding error, which bounds how far the estimate
-can be off; only pairs that may reach the threshold are multiplied in full precision.  No link is missed.
+can be off.  Where that leaves open whether pairs reach the threshold, their tile gets the vectors
+in full precision and multiplies these pairs again.  No link is missed.
 
 Blocks hold vectors of one region.  Two regions whose centres are so far apart that no
 link can join them never meet, which spares most tiles where vectors are clustered.  For vectors
@@ -22,6 +23,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from landfall.llm.common import read_table, staged
 from landfall.llm.components import components
@@ -83,32 +86,38 @@ class Groups:
         return self.up
 
 
-def links_in_tile(x: np.ndarray, y: np.ndarray | None, weights: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
-    """For the rows of ``x`` and then of ``y``: the weight of all rows linked across, and a group each.
+def links_in_tile(sides: list[tuple[np.ndarray, float, np.ndarray]], weights: np.ndarray, threshold: float,
+                  whole: list[np.ndarray] | None = None) -> tuple[np.ndarray, np.ndarray] | None:
+    """For the vectors of both sides in a row: the weight of all that they are linked to across, and a group each.
 
-    Without ``y``, the rows of ``x`` are compared with each other.
+    A side is what ``rounded`` returns; a single one is compared with itself.  Without the ``whole``
+    vectors, the result is None if rounding leaves a pair open.
     """
-    own = y is None
-    y = x if own else y
-    shift = 0 if own else len(x)
-    (a, a_scale, a_error), (b, b_scale, b_error) = rounded(x), rounded(y)
+    own = len(sides) == 1
+    (a, a_scale, a_error), (b, b_scale, b_error) = sides[0], sides[-1]
+    shift = 0 if own else len(a)
     # |x.y - a.b| <= |x - a| |b| + |y - b|, where |b| <= 1 + |y - b|; sums of single precision are off by a little more.
-    slack = a_error * (1 + b_error.max()) + b_error.max() + 1e-7 * x.shape[1]
-    least = ((threshold - slack) / (a_scale * b_scale)).astype("f4")
+    slack = a_error * (1 + b_error.max()) + b_error.max() + 1e-6 * a.shape[1]
+    least, surely = ((threshold + sign * slack) / (a_scale * b_scale) for sign in (-1, 1))
     a, b = a.astype("f4"), np.ascontiguousarray(b.astype("f4").T)
     found, groups = np.zeros(len(weights), "i8"), Groups(len(weights))
-    for at in range(0, len(x), STRIP):
-        maybe = a[at:at + STRIP] @ b >= least[at:at + STRIP, None]
+    for at in range(0, len(a), STRIP):
+        estimate = a[at:at + STRIP] @ b
+        maybe = estimate >= least[at:at + STRIP, None].astype("f4")
         rows, columns = np.flatnonzero(maybe.any(axis=1)), np.flatnonzero(maybe.any(axis=0))
         if not len(rows):
             continue
-        exact = x[at + rows] @ y[columns].T >= threshold
+        linked = maybe[np.ix_(rows, columns)]
+        if whole is not None:
+            linked = whole[0][at + rows] @ whole[-1][columns].T >= threshold
+        elif (linked & (estimate[np.ix_(rows, columns)] < surely[at + rows, None])).any():
+            return None
         if own:
-            exact &= columns != (at + rows)[:, None]
-        found[at + rows] += exact @ weights[shift + columns]
+            linked &= columns != (at + rows)[:, None]
+        found[at + rows] += linked @ weights[shift + columns]
         if not own:
-            found[shift + columns] += weights[at + rows] @ exact
-        for row, hits in zip((at + rows).tolist(), exact):
+            found[shift + columns] += weights[at + rows] @ linked
+        for row, hits in zip((at + rows).tolist(), linked):
             if hits.any():
                 groups.join(np.append(shift + columns[hits], row))
     return found, groups.tops()
@@ -167,26 +176,40 @@ def near_copies(vectors: DataFrame, threshold: float = MIN_COSINE, block_values:
         [(c, begin[c], parts[c], meets[c]) for c in parts], "region int, begin long, parts long, meets array<struct<low: long, high: long>>")
 
     def block(table: pa.Table) -> pa.Table:
-        return pa.table([table["block"][:1], table["meets"][:1], pa.array([table["first"].to_pylist()], pa.list_(pa.int64())),
-                         pa.array([table["copies"].to_pylist()], pa.list_(pa.int64())), pa.array([b"".join(table["x"].to_pylist())], pa.binary())],
-                        ["block", "meets", "ids", "copies", "x"])
+        x = b"".join(table["x"].to_pylist())
+        small, scale, error = rounded(np.frombuffer(x, "f8").reshape(-1, width["width"]))
+        row = (table["block"][0].as_py(), table["meets"][0].as_py(), table["first"].to_pylist(), table["copies"].to_pylist(), small.tobytes(), scale, error.tolist(), x)
+        return pa.table([pa.array([v], t) for v, t in zip(row, to_arrow_schema(block_type).types)], block_type.names)
 
+    ranges = of_region.schema["meets"].dataType.simpleString()
+    block_type = StructType.fromDDL(f"block long, meets {ranges}, ids array<long>, copies array<long>, small binary, scale double, error array<double>, x binary")
     dealt = single.join(F.broadcast(of_region), "region").select(
         (F.col("begin") + F.pmod(F.xxhash64("first"), "parts")).alias("block"), "meets", "first", "copies", "x")
-    blocks = staged(dealt.groupBy("block").applyInArrow(
-        block, "block long, meets array<struct<low: long, high: long>>, ids array<long>, copies array<long>, x binary"))
-    other = blocks.select("*", F.explode("meets").alias("range")).select("*", F.explode(F.sequence("range.low", "range.high")).alias("other"))
-    tiles = other.select(F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "ids", "copies", "x")
+    blocks = staged(dealt.groupBy("block").applyInArrow(block, block_type))
 
-    def compare(table: pa.Table) -> pa.Table:
+    def tiles(*columns: str) -> DataFrame:
+        """Both blocks of every tile, with these columns."""
+        other = blocks.select("block", *columns, F.explode("meets").alias("range")).select("*", F.explode(F.sequence("range.low", "range.high")).alias("other"))
+        return other.select(F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", *columns)
+
+    def compare(key: tuple, table: pa.Table) -> pa.Table:
         table = table.sort_by("block")
-        sides = [np.frombuffer(x, "f8").reshape(-1, width["width"]) for x in table["x"].to_pylist()]
+        shaped = lambda column, kind: [np.frombuffer(x, kind).reshape(-1, width["width"]) for x in table[column].to_pylist()]
         ids, copies = (np.concatenate([np.array(v, "i8") for v in table[c].to_pylist()]) for c in ("ids", "copies"))
-        found, group = links_in_tile(sides[0], sides[1] if len(sides) > 1 else None, copies, threshold)
+        sides = [*zip(shaped("small", "i1"), table["scale"].to_pylist(), map(np.array, table["error"].to_pylist()))]
+        out = links_in_tile(sides, copies, threshold, shaped("x", "f8") if "x" in table.column_names else None)
+        if out is None:
+            return pa.table([[key[0].as_py()], [key[1].as_py()], pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64())], link_names)
+        found, group = out
         held = np.flatnonzero(found)
-        return pa.table([pa.array(ids[held]), pa.array(ids[group[held]]), pa.array(found[held])], ["a", "b", "n"])
-
-    linked = staged(tiles.groupBy("low", "high").applyInArrow(compare, "a long, b long, n long"))
+        return pa.table([pa.nulls(len(held), pa.int64()), pa.nulls(len(held), pa.int64()), pa.array(ids[held]), pa.array(ids[group[held]]), pa.array(found[held])], link_names)
+
+    link_names = ["low", "high", "a", "b", "n"]
+    links = ", ".join(f"{c} long" for c in link_names)
+    packed = ["ids", "copies", "small", "scale", "error"]
+    linked = staged(tiles(*packed).groupBy("low", "high").applyInArrow(compare, links))
+    left = tiles(*packed, "x").join(linked.filter("a is null").select("low", "high"), ["low", "high"], "left_semi")
+    linked = staged(linked.filter("a is not null").unionByName(left.groupBy("low", "high").applyInArrow(compare, links)))
     counts = linked.groupBy(F.col("a").alias("first")).agg(F.sum("n").alias("n"))
     group = components(linked.select("a", "b"))
     known = alike.join(counts, "first", "left").join(group, alike["first"] == group["node"], "left").select(
