@@ -18,11 +18,12 @@ from landfall.operators import lookup as L
 from landfall.operators import reports as R
 from landfall.operators import scans as S
 from landfall.operators import sketches as SK
+from landfall.operators import trading as T
 from landfall.plans.cycle import run_cycle
 from landfall.plans.ledger import Ledger
 from landfall.schemas import CONTRACT_ITEMS, CONTRACTS, MARKET_TRANSACTIONS
 from landfall.session import configure, shared_dir
-from landfall.sources.tables import read_or_create, read_table, table_path
+from landfall.sources.tables import TABLE_SCHEMAS, read_or_create, read_table, table_path
 from landfall.sources.versions import VersionedStore
 
 
@@ -392,6 +393,31 @@ def market_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.market_history(read_or_create(spark, table_path(tables_dir, "stored_transactions"), MARKET_TRANSACTIONS))
 
 
+def _stored(spark: SparkSession, tables_dir: str, *names: str) -> list[DataFrame]:
+    configure(spark)
+    return [read_or_create(spark, table_path(tables_dir, name), TABLE_SCHEMAS[name]) for name in names]
+
+
+def cost_of_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the goods of every sale had cost, first in, first out, with the sale's proceeds."""
+    return T.cost_of_sales(*_stored(spark, tables_dir, "stored_transactions"))
+
+
+def contract_appraisal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every contract's asking price beside the value of its items at the prices of its issue date."""
+    return T.contract_appraisal(*_stored(spark, tables_dir, "stored_contracts", "stored_contract_items", "stored_transactions"))
+
+
+def account_statement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every movement of money of each configured account, with the running balance."""
+    return T.account_statement(*_stored(spark, tables_dir, "accounts", "stored_transactions", "stored_contracts"))
+
+
+def stock_on_hand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Goods that each configured account should still hold, and what they are worth."""
+    return T.stock_on_hand(*_stored(spark, tables_dir, "accounts", "stored_transactions", "stored_contracts", "stored_contract_items"))
+
+
 def late_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     lg = ledger(spark, tables_dir, staged=False)
     polls = read_table(spark, tables_dir, "polls")

@@ -289,7 +289,7 @@ def market_history(transactions: DataFrame) -> DataFrame:
     most trades: all measures are partially aggregated before the shuffle.
     """
     price, quantity = F.col("unit_price"), F.col("quantity")
-    traded = transactions.dropna(subset=["date", "type_id", "unit_price"]).filter(quantity >= 1)
+    traded = transactions.filter("date is not null and type_id is not null and unit_price is not null").filter(quantity >= 1)
     return traded.groupBy("type_id", F.to_date("date").alias("day")).agg(
         F.count(F.lit(1)).alias("trades"), F.sum(quantity).alias("volume"), F.min(price).alias("lowest"),
         F.max(price).alias("highest"), (F.sum(price * quantity) / F.sum(quantity)).alias("average"),
