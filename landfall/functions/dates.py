@@ -11,18 +11,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DATE_PATTERN = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})T([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})Z\z"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}T[0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}Z\z"
 
 
 def parse_timestamp(text: Column) -> Column:
-    """Parse with the ledger's date rule; NULL when the text does not name a real instant."""
-    parts = [F.regexp_extract(text, DATE_PATTERN, i).try_cast("int") for i in range(1, 7)]
-    year, month, day, hour, minute, second = parts
-    ok = (
-        text.rlike(DATE_PATTERN)
-        & (year >= 1)
-        & (hour <= 23)
-        & (minute <= 59)
-        & (second <= 59)
-    )
-    return F.when(ok, F.try_make_timestamp_ntz(year, month, day, hour, minute, second))
+    """Parse with the ledger's date rule; NULL when the text does not name a real instant.
+
+    The pattern is checked once; what it lets through, a cast reads by the same rule.
+    """
+    shaped = text.rlike(DATE_PATTERN) & ~text.startswith("0000")
+    return F.when(shaped, F.left(text, F.length(text) - 1).try_cast("timestamp_ntz"))

@@ -21,18 +21,19 @@ from landfall.operators import sketches as SK
 from landfall.operators import trading as T
 from landfall.plans.cycle import run_cycle
 from landfall.plans.ledger import Ledger
-from landfall.schemas import CONTRACT_ITEMS, CONTRACTS, MARKET_TRANSACTIONS
-from landfall.session import configure, shared_dir
+from landfall.schemas import CONTRACT_ITEMS, CONTRACTS, ENDPOINTS, MARKET_TRANSACTIONS
+from landfall.session import configure
+from landfall.sources.staging import staging_dir
 from landfall.sources.tables import TABLE_SCHEMAS, read_or_create, read_table, table_path
 from landfall.sources.versions import VersionedStore
 
 
-def ledger(spark: SparkSession, tables_dir: str, keep_text: bool = False, staged: bool = True) -> Ledger:
-    """The ingest plan over a tables folder.
+def ledger(spark: SparkSession, tables_dir: str, *feeds: str, keep_text: bool = False, staged: bool = True) -> Ledger:
+    """The ingest plan over a tables folder, for the records of ``feeds`` (all, if none is named).
 
-    With ``staged`` the parsed exchanges are written once to a new folder under the
-    session's shared checkpoint folder (``spark.checkpoint.dir``) so every branch of the
-    job reads them instead of parsing again; without a shared folder they are persisted.
+    With ``staged`` the parsed exchanges are written once, when the job is called, to a new folder under the
+    session's shared checkpoint folder (``spark.checkpoint.dir``), so every branch of the
+    job reads them instead of parsing again.
     """
     configure(spark)
     lg = Ledger(
@@ -41,14 +42,9 @@ def ledger(spark: SparkSession, tables_dir: str, keep_text: bool = False, staged
         read_or_create(spark, table_path(tables_dir, "stored_transactions"), MARKET_TRANSACTIONS),
         read_or_create(spark, table_path(tables_dir, "stored_contracts"), CONTRACTS),
         read_or_create(spark, table_path(tables_dir, "stored_contract_items"), CONTRACT_ITEMS),
-        keep_text=keep_text,
+        keep_text=keep_text, feeds=feeds or ENDPOINTS,
     )
-    if not staged:
-        return lg
-    shared = shared_dir(spark)
-    if shared is None:
-        return lg.persist_exchanges()
-    return lg.stage(shared)
+    return lg.stage(staging_dir(spark)) if staged else lg
 
 
 def _text(records: DataFrame) -> DataFrame:
@@ -106,7 +102,7 @@ def feed_status(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def keyset_chain_walk(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Depth of every ok transaction page along its poll's cursor chain."""
-    lg = ledger(spark, tables_dir)
+    lg = ledger(spark, tables_dir, "transactions")
     pages = lg.tagged.filter((F.col("endpoint") == "transactions") & (F.col("label") == "ok"))
     return R.keyset_chain_walk(pages)
 
@@ -116,14 +112,14 @@ def keyset_chain_walk(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def scan_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per landed transaction record of accepted pages, repeats and order kept."""
-    return _text(ledger(spark, tables_dir, keep_text=True).transaction_records).select(
+    return _text(ledger(spark, tables_dir, "transactions", keep_text=True).transaction_records).select(
         "response_id", "poll_id", "character_id", "account_no", "request_no", "pos", "record"
     )
 
 
 def scan_contracts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per landed contract record of accepted pages, with the page number."""
-    return _text(ledger(spark, tables_dir, keep_text=True).contract_records).select(
+    return _text(ledger(spark, tables_dir, "contracts", keep_text=True).contract_records).select(
         "response_id", "poll_id", "character_id", "account_no", "request_no", "page", "pos", "record"
     )
 
@@ -131,21 +127,21 @@ def scan_contracts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def scan_contract_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per item record of accepted item exchanges, carrying the requested contract id."""
     carry = ["response_id", "poll_id", "character_id", "account_no", "request_no", "contract_id"]
-    return _text(S.explode_pages(ledger(spark, tables_dir, keep_text=True).kept, "contract_items", carry)).select(
+    return _text(S.explode_pages(ledger(spark, tables_dir, "contract_items", keep_text=True).kept, "contract_items", carry)).select(
         *carry, "pos", "record"
     )
 
 
 def scan_type_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed (id, name, category) of every accepted name-lookup element."""
-    return ledger(spark, tables_dir).name_entries.select(
+    return ledger(spark, tables_dir, "names").name_entries.select(
         "response_id", "poll_id", "character_id", "account_no", "request_no", "pos", "id", "name", "category"
     )
 
 
 def parse_record_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every present date key of transaction and contract records: raw text, parsed instant, bad flag."""
-    lg = ledger(spark, tables_dir)
+    lg = ledger(spark, tables_dir, "transactions", "contracts")
     return D.record_dates(lg.transaction_records, "transactions").unionByName(
         D.record_dates(lg.contract_records, "contracts")
     )
@@ -156,7 +152,7 @@ def parse_record_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def name_map(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One item-type name per (poll, account, id) from the name lookups."""
-    return ledger(spark, tables_dir).name_map
+    return ledger(spark, tables_dir, "names").name_map
 
 
 def _type_id_requests(lg) -> DataFrame:
@@ -174,12 +170,12 @@ def _type_id_requests(lg) -> DataFrame:
 
 def distinct_type_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct item type ids each account's save must look up, per poll and feed."""
-    return _type_id_requests(ledger(spark, tables_dir))
+    return _type_id_requests(ledger(spark, tables_dir, "transactions", "contracts", "contract_items"))
 
 
 def name_lookup_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Type ids to look up, packed into ascending batches of at most 1,000."""
-    return L.lookup_batches(_type_id_requests(ledger(spark, tables_dir)), ["poll_id", "character_id", "feed"])
+    return L.lookup_batches(_type_id_requests(ledger(spark, tables_dir, "transactions", "contracts", "contract_items")), ["poll_id", "character_id", "feed"])
 
 
 def name_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -204,7 +200,7 @@ def unresolved_type_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def name_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Item types whose looked-up names changed since the previous poll that resolved them."""
-    return R.name_changes(ledger(spark, tables_dir).name_map)
+    return R.name_changes(ledger(spark, tables_dir, "names").name_map)
 
 
 # -- decoding -----------------------------------------------------------------------------------
@@ -212,34 +208,34 @@ def name_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def decode_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid transaction records as typed, named market transaction rows, before any merge."""
-    return ledger(spark, tables_dir).decoded_transactions
+    return ledger(spark, tables_dir, "transactions", "names").decoded_transactions
 
 
 def decode_contracts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid contract records as typed contract rows with defaults, before any merge."""
-    return ledger(spark, tables_dir).decoded_contracts
+    return ledger(spark, tables_dir, "contracts").decoded_contracts
 
 
 def decode_contract_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Items of requested contracts as typed, named contract item rows."""
-    return ledger(spark, tables_dir).decoded_contract_items
+    return ledger(spark, tables_dir, "contracts", "contract_items", "names").decoded_contract_items
 
 
 def rejected_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantine: every landed record that fails validation, with the first failing check."""
-    return ledger(spark, tables_dir).rejected
+    return ledger(spark, tables_dir, "transactions", "contracts", "contract_items").rejected
 
 
 def reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejected records per feed and reason, with the number of accounts affected."""
-    return ledger(spark, tables_dir).rejected.groupBy("feed", "reason").agg(
+    return ledger(spark, tables_dir, "transactions", "contracts", "contract_items").rejected.groupBy("feed", "reason").agg(
         F.count(F.lit(1)).alias("records"), F.count_distinct("character_id").alias("accounts")
     )
 
 
 def ingest_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fetched, saved and skipped records per poll, account and feed."""
-    return ledger(spark, tables_dir).counts
+    return ledger(spark, tables_dir, "transactions", "contracts", "contract_items").counts
 
 
 # -- contracts and items ------------------------------------------------------------------------
@@ -247,31 +243,31 @@ def ingest_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def known_contract_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Incoming contract ids that are already stored."""
-    lg = ledger(spark, tables_dir)
+    lg = ledger(spark, tables_dir, "contracts")
     return I.known_contract_ids(lg.contract_sightings, lg.stored_contract_keys)
 
 
 def item_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Item requests for new item-exchange and auction contracts."""
-    return ledger(spark, tables_dir).item_requests
+    return ledger(spark, tables_dir, "contracts").item_requests
 
 
 def item_request_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Item requests still open, numbered per poll and account in the order the collector sends them."""
-    lg = ledger(spark, tables_dir)
+    lg = ledger(spark, tables_dir, "contracts", "contract_items")
     return I.request_batches(lg.item_requests, lg.tagged, lg.contract_records)
 
 
 def attach_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Item records of each request's last ok answer, stamped with the requested contract id."""
-    return _text(ledger(spark, tables_dir, keep_text=True).item_records).select(
+    return _text(ledger(spark, tables_dir, "contracts", "contract_items", keep_text=True).item_records).select(
         "response_id", "pos", "poll_id", "character_id", "account_no", "request_no", "contract_id", "record"
     )
 
 
 def failed_item_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Item requests without a usable answer, and whether the contract is asked for again."""
-    lg = ledger(spark, tables_dir)
+    lg = ledger(spark, tables_dir, "contracts", "contract_items")
     return I.failed_item_requests(lg.item_requests, lg.item_answers)
 
 
@@ -280,17 +276,17 @@ def failed_item_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ingest_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The next market_transactions table: stored rows merged with decoded rows, last write winning."""
-    return ledger(spark, tables_dir).market_transactions
+    return ledger(spark, tables_dir, "transactions", "names").market_transactions
 
 
 def ingest_contracts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The next contracts table: four state columns from the last write, the rest from the first."""
-    return ledger(spark, tables_dir).contracts
+    return ledger(spark, tables_dir, "contracts").contracts
 
 
 def ingest_contract_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The next contract_items table: new record ids only, first write winning."""
-    return ledger(spark, tables_dir).contract_items
+    return ledger(spark, tables_dir, "contracts", "contract_items", "names").contract_items
 
 
 upsert_transactions = ingest_transactions
@@ -338,37 +334,37 @@ def migrate_stored_transactions(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def orphan_contract_items(spark: SparkSession, tables_dir: str) -> DataFrame:
-    lg = ledger(spark, tables_dir)
+    lg = ledger(spark, tables_dir, "contracts", "contract_items", "names")
     return R.orphan_contract_items(lg.contract_items, lg.contracts, lg.stored("contract_items"))
 
 
 def contract_first_sighting(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.contract_first_sighting(ledger(spark, tables_dir).decoded_contracts)
+    return R.contract_first_sighting(ledger(spark, tables_dir, "contracts").decoded_contracts)
 
 
 def shared_contracts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    lg = ledger(spark, tables_dir)
+    lg = ledger(spark, tables_dir, "contracts")
     return R.shared_contracts(lg.decoded_contracts, lg.contracts)
 
 
 def transaction_owner_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    lg = ledger(spark, tables_dir)
+    lg = ledger(spark, tables_dir, "transactions", "names")
     return R.transaction_owner_changes(lg.stored("market_transactions"), lg.market_transactions)
 
 
 def contract_status_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    lg = ledger(spark, tables_dir)
+    lg = ledger(spark, tables_dir, "contracts")
     return R.contract_status_changes(lg.stored("contracts"), lg.decoded_contracts)
 
 
 def stale_stored_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    lg = ledger(spark, tables_dir)
+    lg = ledger(spark, tables_dir, "contracts")
     latest = lg.responses.agg(F.max("poll_id").alias("poll_id"))
     return R.stale_stored_rows(lg.contracts, lg.decoded_contracts, latest)
 
 
 def repeated_page_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.repeated_page_records(ledger(spark, tables_dir).transaction_records)
+    return R.repeated_page_records(ledger(spark, tables_dir, "transactions").transaction_records)
 
 
 def batch_key_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -452,4 +448,4 @@ def approx_distinct_type_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_heavy_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accounts delivering at least about 5% of all scanned transaction records."""
-    return SK.heavy_hitters(ledger(spark, tables_dir).transaction_records, "character_id")
+    return SK.heavy_hitters(ledger(spark, tables_dir, "transactions").transaction_records, "character_id")

@@ -13,14 +13,14 @@ ORDER_COLUMNS = ["response_id", "pos", "poll_id", "account_no", "request_no"]
 
 
 def check_records(records: DataFrame, layout: Layout) -> DataFrame:
-    """Add ``reason`` (NULL when valid) and ``record_key`` to scanned records of a feed."""
-    return records.withColumn("reason", reject_reason(F.col("element"), layout)).withColumn(
-        "record_key", record_key(F.col("element"), layout)
-    )
-
-
-def typed_columns(layout: Layout, skip: tuple[str, ...] = ()) -> dict[str, object]:
-    return {f.column: typed_value(F.col("element"), f) for f in layout.fields if f.column not in skip}
+    """Check and type each scanned record of a feed once.
+
+    Adds ``reason`` (NULL when valid), ``record_key`` and ``typed``, a struct of the stored values that
+    means something for valid records only.
+    """
+    element = F.col("element")
+    typed = F.struct(*(typed_value(element, f).alias(f.column) for f in layout.fields))
+    return records.withColumn("reason", reject_reason(element, layout)).withColumn("record_key", record_key(element, layout)).withColumn("typed", typed)
 
 
 def rejected(checked: DataFrame, feed: str) -> DataFrame:

@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions import json as J
 from landfall.schemas import ENDPOINTS, RESPONSES, names
+from landfall.sources.staging import staged
+
+# Ids of repeated landings that are sent to every task; each takes about 50 bytes.
+MAX_SENT_REPEATS = 1_000_000
 
 # Label of an exchange: ok, empty, retry, degraded or failed.
 OK, EMPTY, RETRY, DEGRADED, FAILED = "ok", "empty", "retry", "degraded", "failed"
@@ -29,11 +36,11 @@ def envelope_problem(df: DataFrame):
     )
 
 
-def usable_landings(raw: DataFrame) -> DataFrame:
+def usable_landings(raw: DataFrame, endpoints: Iterable[str] = ENDPOINTS) -> DataFrame:
     """Landed rows with a usable envelope, repeats included; the endpoint check reaches the scan."""
-    return raw.filter(F.col("endpoint").isin(*ENDPOINTS)).filter(
+    return raw.filter(F.col("endpoint").isin(*endpoints)).filter(
         (F.col("endpoint") != "contract_items") | F.col("contract_id").isNotNull()
-    ).select(*names(RESPONSES))
+    )
 
 
 def one_per_exchange(landings: DataFrame) -> DataFrame:
@@ -47,6 +54,25 @@ def one_per_exchange(landings: DataFrame) -> DataFrame:
     return landings.dropDuplicates(["response_id", "poll_id", "character_id", "endpoint"])
 
 
+def without_repeats(landings: DataFrame) -> DataFrame:
+    """One row per distinct response_id, without moving a body between tasks.
+
+    A scan of the ids alone finds the few that landed more than once, and where their first copy stands;
+    the other copies are then dropped where they are read.  Beyond MAX_SENT_REPEATS such ids, or
+    when ``landings`` are not read from files, rows are shuffled by id instead.
+    """
+    place = F.struct(F.xxhash64("_metadata.file_path"), F.col("_metadata.row_index"))
+    try:
+        placed = landings.withColumn("_place", place)
+    except AnalysisException:
+        return one_per_exchange(landings)
+    repeated = staged(placed.groupBy("response_id").agg(F.min("_place").alias("_first"), F.count(F.lit(1)).alias("_n")).filter("_n > 1").drop("_n"))
+    if repeated.count() > MAX_SENT_REPEATS:
+        return one_per_exchange(landings)
+    kept = placed.join(F.broadcast(repeated), "response_id", "left").filter(F.col("_first").isNull() | (F.col("_first") == F.col("_place")))
+    return kept.select(*names(RESPONSES))
+
+
 def unusable_exchanges(raw: DataFrame) -> DataFrame:
     """Quarantine of landed rows whose envelope cannot be used, with the reason, one row per response_id."""
     return (

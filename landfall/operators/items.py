@@ -19,14 +19,11 @@ ITEM_CONTRACT_TYPES = ("item_exchange", "auction")
 
 
 def contract_sightings(checked_contracts: DataFrame) -> DataFrame:
-    """Scanned contract records with an integer contract_id: place, type text and validity."""
-    e = F.col("element")
-    return checked_contracts.select(
-        "poll_id", "character_id", "account_no",
-        F.when(J.is_object(e), J.integer_or_null(J.member(e, "contract_id"))).alias("contract_id"),
-        J.string_or_null(J.member(e, "type")).alias("type"),
+    """Checked contract records with an integer contract_id: place, listed type and validity."""
+    return checked_contracts.filter(F.col("record_key").isNotNull()).select(
+        "poll_id", "character_id", "account_no", F.col("record_key").alias("contract_id"), F.col("listed_type").alias("type"),
         F.col("reason").isNull().alias("valid"),
-    ).filter(F.col("contract_id").isNotNull())
+    )
 
 
 def known_contract_ids(sightings: DataFrame, stored_keys: DataFrame) -> DataFrame:
@@ -35,23 +32,18 @@ def known_contract_ids(sightings: DataFrame, stored_keys: DataFrame) -> DataFram
 
 
 def item_requests(sightings: DataFrame, stored_keys: DataFrame) -> DataFrame:
-    """Requests (poll, account, contract) for new item-bearing contracts, judged before each save."""
-    # Collapse repeated sightings first (partial aggregation), so the per-contract window
-    # holds at most one row per (poll, account, kind) even for a contract seen everywhere.
-    unseen = (
-        sightings.withColumn("type", F.col("type").isin(*ITEM_CONTRACT_TYPES))
-        .select("poll_id", "character_id", "account_no", "contract_id", "type", "valid")
-        .distinct()
-        .join(stored_keys, "contract_id", "left_anti")
-    )
+    """Requests (poll, account, contract) for new item-bearing contracts, judged before each save.
+
+    The first valid sighting of each contract is a partially aggregated minimum, so a contract that
+    every account shows does not meet in one task.
+    """
     place = F.struct("poll_id", "account_no")
-    first_valid = F.min(F.when(F.col("valid"), place)).over(Window.partitionBy("contract_id"))
-    wanted = (
-        unseen.withColumn("_first_valid", first_valid)
-        .filter(F.coalesce(F.col("type"), F.lit(False)))
-        .filter(F.col("_first_valid").isNull() | (place <= F.col("_first_valid")))
-    )
-    return wanted.select("poll_id", "character_id", "account_no", "contract_id").distinct()
+    wanted = sightings.filter(F.col("type").isin(*ITEM_CONTRACT_TYPES)).select(
+        "poll_id", "character_id", "account_no", "contract_id").distinct().join(stored_keys, "contract_id", "left_anti")
+    first_valid = sightings.filter("valid").groupBy("contract_id").agg(F.min(place).alias("_first_valid"))
+    return wanted.join(first_valid, "contract_id", "left").filter(
+        F.col("_first_valid").isNull() | (place <= F.col("_first_valid"))
+    ).select("poll_id", "character_id", "account_no", "contract_id")
 
 
 def last_item_answers(kept: DataFrame) -> DataFrame:
@@ -88,8 +80,8 @@ def answer_records(answers: DataFrame, kept: DataFrame) -> DataFrame:
 def failed_item_requests(requests: DataFrame, answers: DataFrame) -> DataFrame:
     """Requests whose last answer is degraded or that got none, and whether the contract is asked again."""
     place = F.struct("poll_id", "account_no")
-    later = F.max(place).over(Window.partitionBy("contract_id"))
-    joined = requests.withColumn("_latest", later).join(
+    latest = requests.groupBy("contract_id").agg(F.max(place).alias("_latest"))
+    joined = requests.join(latest, "contract_id").join(
         answers.select("poll_id", "character_id", "contract_id", "label"),
         ["poll_id", "character_id", "contract_id"], "left",
     )

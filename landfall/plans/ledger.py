@@ -17,12 +17,14 @@ Data flow::
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.functions.records import CONTRACT, CONTRACT_ITEM, TRANSACTION
+from landfall.functions import json as J
+from landfall.functions.records import CONTRACT, CONTRACT_ITEM, TRANSACTION, Layout
 from landfall.operators import accounts as A
 from landfall.operators import decode as D
 from landfall.operators import envelope as E
@@ -31,18 +33,25 @@ from landfall.operators import items as I
 from landfall.operators import lookup as L
 from landfall.operators import merge as M
 from landfall.operators import scans as S
-from landfall.schemas import CONTRACT_ITEMS, CONTRACT_STATE_COLUMNS, CONTRACTS, MARKET_TRANSACTIONS, names
+from landfall.schemas import CONTRACT_ITEMS, CONTRACT_STATE_COLUMNS, CONTRACTS, ENDPOINTS, MARKET_TRANSACTIONS, RESPONSES, names
+from landfall.sources.staging import staged
 
 PAGE_CARRY = ["response_id", "poll_id", "character_id", "account_no", "request_no"]
 
 
 class Ledger:
-    """All stages of one ingest run over landed exchanges, configured accounts and stored tables."""
+    """All stages of one ingest run over landed exchanges, configured accounts and stored tables.
+
+    ``feeds`` names the endpoints whose records the run reads; other bodies are not kept.
+    """
 
     def __init__(self, responses: DataFrame, accounts: DataFrame, stored_transactions: DataFrame | None = None,
                  stored_contracts: DataFrame | None = None, stored_contract_items: DataFrame | None = None,
-                 keep_text: bool = False):
+                 keep_text: bool = False, feeds: Iterable[str] = ENDPOINTS):
         self.responses = responses
+        self.feeds = set(feeds)
+        # Whether a feed is kept depends on those before it.
+        self.endpoints = self.feeds | {"transactions"} | ({"contracts"} if self.feeds & {"contracts", "contract_items"} else set())
         self.keep_text = keep_text
         self._staged = None
         self.accounts = accounts
@@ -63,7 +72,7 @@ class Ledger:
     @cached_property
     def exchanges(self) -> DataFrame:
         """One row per distinct usable exchange, every landed column unchanged."""
-        return E.one_per_exchange(E.usable_landings(self.responses))
+        return E.one_per_exchange(E.usable_landings(self.responses)).select(*names(RESPONSES))
 
     @cached_property
     def unusable(self) -> DataFrame:
@@ -79,7 +88,7 @@ class Ledger:
 
         Repeats go after labelling, so jobs that need labels only never shuffle a body.
         """
-        landings = A.tag_accounts(E.usable_landings(self.responses), self.accounts)
+        landings = A.tag_accounts(E.usable_landings(self.responses, self.endpoints), self.accounts)
         return E.one_per_exchange(E.label_exchanges(landings, self.keep_text))
 
     @cached_property
@@ -112,13 +121,23 @@ class Ledger:
         It goes to a new folder under ``base``, which ``release`` or the end of the application removes.
         """
         path = f"{base.rstrip('/')}/landfall-stage-{uuid.uuid4().hex}"
-        self.tagged.write.partitionBy("endpoint").parquet(path)
+        landings = A.tag_accounts(E.without_repeats(E.usable_landings(self.responses, self.endpoints)), self.accounts)
+        parsed = E.label_exchanges(landings, self.keep_text)
+        for c in ("elements", "texts") if self.keep_text else ("elements",):
+            parsed = parsed.withColumn(c, F.when(F.col("endpoint").isin(*self.feeds), F.col(c)))
+        parsed.write.partitionBy("endpoint").parquet(path)
         self._staged = self.responses.sparkSession._jvm.org.apache.hadoop.fs.Path(path)
         self._file_system().deleteOnExit(self._staged)
-        staged = self.responses.sparkSession.read.schema(self.tagged.schema).parquet(path)
-        self.__dict__["tagged"] = staged
+        self.__dict__["tagged"] = self.responses.sparkSession.read.schema(parsed.schema).parquet(path)
         return self
 
+    def _checked(self, records: DataFrame, layout: Layout) -> DataFrame:
+        """Records checked and typed; a staged run writes them once, as outputs filter them in several ways."""
+        checked = D.check_records(records, layout)
+        if layout is CONTRACT:
+            checked = checked.withColumn("listed_type", J.string_or_null(J.member(F.col("element"), "type")))
+        return staged(checked.drop("element")) if self._staged is not None else checked
+
     def _file_system(self):
         return self._staged.getFileSystem(self.responses.sparkSession._jsc.hadoopConfiguration())
 
@@ -149,11 +168,11 @@ class Ledger:
 
     @cached_property
     def checked_transactions(self) -> DataFrame:
-        return D.check_records(self.transaction_records, TRANSACTION)
+        return self._checked(self.transaction_records, TRANSACTION)
 
     @cached_property
     def checked_contracts(self) -> DataFrame:
-        return D.check_records(self.contract_records, CONTRACT)
+        return self._checked(self.contract_records, CONTRACT)
 
     # -- items -------------------------------------------------------------------------------
 
@@ -179,25 +198,21 @@ class Ledger:
 
     @cached_property
     def checked_items(self) -> DataFrame:
-        return D.check_records(self.item_records, CONTRACT_ITEM)
+        return self._checked(self.item_records, CONTRACT_ITEM)
 
     # -- decoded rows ------------------------------------------------------------------------
 
     @cached_property
     def decoded_transactions(self) -> DataFrame:
         valid = self.checked_transactions.filter(F.col("reason").isNull())
-        typed = valid.select(
-            *D.ORDER_COLUMNS, "character_id", *[c.alias(n) for n, c in D.typed_columns(TRANSACTION).items()]
-        )
+        typed = valid.select(*D.ORDER_COLUMNS, "character_id", "typed.*")
         named = L.attach_type_names(typed, self.name_map)
         return named.select(*D.ORDER_COLUMNS, *names(MARKET_TRANSACTIONS))
 
     @cached_property
     def decoded_contracts(self) -> DataFrame:
         valid = self.checked_contracts.filter(F.col("reason").isNull())
-        return valid.select(
-            *D.ORDER_COLUMNS, "character_id", *[c.alias(n) for n, c in D.typed_columns(CONTRACT).items()]
-        ).select(*D.ORDER_COLUMNS, *names(CONTRACTS))
+        return valid.select(*D.ORDER_COLUMNS, "character_id", "typed.*").select(*D.ORDER_COLUMNS, *names(CONTRACTS))
 
     @cached_property
     def decoded_contract_items(self) -> DataFrame:
@@ -207,8 +222,7 @@ class Ledger:
         """Typed, named item rows of the valid records among ``checked`` item records."""
         valid = checked.filter(F.col("reason").isNull())
         typed = valid.select(
-            *D.ORDER_COLUMNS, "character_id", "contract_id", *[c for c in keep if c not in ("character_id",)],
-            *[c.alias(n) for n, c in D.typed_columns(CONTRACT_ITEM).items()],
+            *D.ORDER_COLUMNS, "character_id", "contract_id", *[c for c in keep if c not in ("character_id",)], "typed.*"
         )
         named = L.attach_type_names(typed, self.name_map)
         return named.select(*D.ORDER_COLUMNS, *keep, *names(CONTRACT_ITEMS))
@@ -216,7 +230,7 @@ class Ledger:
     @cached_property
     def checked_answer_items(self) -> DataFrame:
         """Validated elements of every last ok item answer, requested or not."""
-        return D.check_records(I.answer_records(self.item_answers, self.kept), CONTRACT_ITEM)
+        return self._checked(I.answer_records(self.item_answers, self.kept), CONTRACT_ITEM)
 
     @cached_property
     def rejected_transactions_and_contracts(self) -> DataFrame:
