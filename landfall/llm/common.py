@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
+import weakref
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.session import shared_dir
+from landfall.sources.staging import staging_dir
 
 # Words are separated by the ASCII white space characters and by nothing else.
 WHITE_SPACE = " \t\n\x0b\f\r"
@@ -32,23 +32,34 @@ def shuffles_removed(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(key, before)
 
 
+_folders: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
+
+
 def staged(df: DataFrame) -> DataFrame:
     """Write ``df`` once to the cluster's shared folder and read it back.
 
     Work that several later steps share runs once, and a lost executor costs only a
-    re-read.  The folder goes when the application's JVM ends.
+    re-read.  The folder goes when the application's JVM ends, or with ``release``.
     """
     spark = df.sparkSession
-    base = shared_dir(spark)
-    if base is None:
-        base = tempfile.mkdtemp(prefix="landfall-", dir=None)
-        spark.sparkContext.setCheckpointDir(base)
-    path = f"{base.rstrip('/')}/staged-{uuid.uuid4().hex}"
+    path = f"{staging_dir(spark)}/staged-{uuid.uuid4().hex}"
     with shuffles_removed(spark):
         df.write.parquet(path)
-    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-    folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
-    return spark.read.schema(df.schema).parquet(path)
+    _file_system(spark, path).deleteOnExit(spark._jvm.org.apache.hadoop.fs.Path(path))
+    out = spark.read.schema(df.schema).parquet(path)
+    _folders[out] = path
+    return out
+
+
+def release(*tables: DataFrame) -> None:
+    """Delete the folders of tables that ``staged`` returned; nothing that reads them may run later."""
+    for df in tables:
+        path = _folders.pop(df)
+        _file_system(df.sparkSession, path).delete(df.sparkSession._jvm.org.apache.hadoop.fs.Path(path), True)
+
+
+def _file_system(spark: SparkSession, path: str):
+    return spark._jvm.org.apache.hadoop.fs.Path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
 
 def let(value: Column, body) -> Column:

@@ -42,6 +42,8 @@ def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
         last = max(int(np.searchsorted(sizes, (sizes[first - 1] if first else 0) + limit)), first + 1)
         yield slice(first, last)
         first = last
+    # Arrow keeps what it frees; a Python process outlives many tasks.
+    pa.default_memory_pool().release_unused()
 
 
 def hashed_words(texts: pa.Array, fold_case: bool = False, between: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray]:

@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from landfall.llm.common import read_table, staged
+from landfall.llm.common import read_table, release, staged
 from landfall.llm.components import components
 from landfall.llm.hashing import hashed_words, mixed, slices, windows
 from landfall.llm.marks import marked, marks_of
@@ -37,7 +37,7 @@ SHINGLE_WORDS = 4
 MIN_PERCENT = 85
 # Slots in which common shingles are counted, and 64-bit words of a document's bitmap.
 COMMON_BITS = 20
-BITMAP_LONGS = 8
+BITMAP_LONGS = 4
 BITMAP = [f"bits{k}" for k in range(BITMAP_LONGS)]
 
 
@@ -175,6 +175,7 @@ def near_copies(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = MIN_P
     band = F.floor(F.log(F.col("n_shingles")) / F.lit(-math.log(percent / 100)) + 1e-9).cast("int")
     centre = shared.groupBy("doc_id").agg(F.sum("held_by").alias("reach"))
     rows = staged(shared.join(centre, "doc_id").join(alike.drop("n_shingles", "first", "print", "sketch"), "doc_id").withColumn("band", band))
+    release(shared)
 
     # Each document and the best connected one of its tiles, the most frequent such pair only.
     best = rows.groupBy("shingle").agg(F.max_by(F.struct("doc_id", "n_shingles", *BITMAP), F.struct("reach", "doc_id")).alias("best")).select("shingle", "best.*")
@@ -185,17 +186,20 @@ def near_copies(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = MIN_P
 
     # What is left: documents that meet in a tile and are in different groups.
     group = components(links)
+    before = rows
     rows = staged(rows.join(group, rows["doc_id"] == group["node"], "left").withColumn(
         "own", F.coalesce("component", "doc_id")).drop("node", "component", "reach", "held_by"))
+    release(before)
     several = rows.groupBy("shingle").agg(F.min("own").alias("low"), F.max("own").alias("high")).filter("low < high").select("shingle")
-    left = rows.join(several, "shingle")
-    left = staged(left)
+    left = staged(rows.join(several, "shingle"))
+    release(rows)
     lower = left.withColumn("tile", F.explode(F.array(F.col("band"), F.col("band") + 1)))
     once = (F.col("y.band") < F.col("x.band")) | (F.col("x.doc_id") < F.col("y.doc_id"))
     met = left.alias("x").join(lower.alias("y"), (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.band") == F.col("y.tile"))
                                & once & (F.col("x.own") != F.col("y.own")) & _may_link(percent))
     met = met.select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct()
     more = staged(linked(met, alike, docs, size, percent))
+    release(left)
 
     group = components(links.unionByName(more).unionByName(same))
     return every.join(group, every["doc_id"] == group["node"], "left").select(

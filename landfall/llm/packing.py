@@ -30,8 +30,9 @@ VOCABULARY = "word_bpe_49k.json"
 END_ID = 0
 # Pieces packed together in one task.
 GROUP_PIECES = 50_000
-# Words whose ids a Python process remembers.
-CACHED_WORDS = 1_000_000
+# Bytes of words and ids that a Python process remembers, and what each word takes besides.
+CACHED_BYTES = 40_000_000
+WORD_BYTES = 150
 
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
@@ -52,16 +53,19 @@ class WordIds:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
         self.known: dict[bytes, bytes] = {}
+        self.held = 0
 
     def encode(self, texts: list[str]) -> list[bytes]:
         raw = [(t or "").encode() for t in texts]
         split = [(t if self.MARK in t else t.lower()).split() for t in raw]
         new = list(set().union(*split).difference(self.known))
-        if len(self.known) + len(new) > CACHED_WORDS:
+        if self.held > CACHED_BYTES:
             self.known.clear()
+            self.held = 0
             new = list(set().union(*split))
         for word, found in zip(new, self.tokenizer.encode_batch([w.decode() for w in new], add_special_tokens=False)):
             self.known[word] = np.array(found.ids, "<u4").tobytes()
+            self.held += len(word) + 4 * len(found.ids) + WORD_BYTES
         return [b"".join(map(self.known.__getitem__, w)) for w in split]
 
 
@@ -143,8 +147,12 @@ def fill(sizes: list[int], capacity: int) -> list[list[int]]:
 
 
 def pack(pieces: DataFrame, capacity: int = CAPACITY, group_pieces: int = GROUP_PIECES) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to pieces that have a ``length`` from 1 to ``capacity``."""
-    pieces = staged(pieces)
+    """Add ``sequence_id`` and ``offset`` to pieces that have a ``length`` from 1 to ``capacity``.
+
+    Repeated pieces are packed each, and an empty table gives an empty one.  Columns that already have these names are replaced.
+    Only row numbers and lengths are grouped; what else the pieces hold is joined to their places.
+    """
+    pieces = staged(pieces.drop("sequence_id", "offset").withColumn("_row", F.monotonically_increasing_id()))
     groups = max(1, -(-pieces.count() // group_pieces))
 
     def place(table: pa.Table) -> pa.Table:
@@ -154,12 +162,12 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, group_pieces: int = GROUP_
         for n, held in enumerate(fill(sizes, capacity)):
             sequence[held] = group << 40 | n
             offset[held] = np.cumsum([0, *(sizes[k] for k in held[:-1])])
-        return table.drop_columns(["_group"]).append_column("sequence_id", pa.array(sequence)).append_column("offset", pa.array(offset))
+        return pa.table([table["_row"], pa.array(sequence), pa.array(offset)], ["_row", "sequence_id", "offset"])
 
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
-    # Rows are dealt evenly: the staged rows' numbers are stable, and no column's values matter.
-    dealt = pieces.withColumn("_group", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(groups)))
-    return dealt.groupBy("_group").applyInArrow(place, f"{schema}, sequence_id long, offset long")
+    # Rows are dealt evenly, as no column's values matter.
+    dealt = pieces.select("_row", "length", F.pmod(F.xxhash64("_row"), F.lit(groups)).alias("_group"))
+    places = dealt.groupBy("_group").applyInArrow(place, "_row long, sequence_id long, offset long")
+    return pieces.join(places, "_row").drop("_row")
 
 
 def tokenizer_definition(folder: str | None = None, name: str = VOCABULARY) -> str:
