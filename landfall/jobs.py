@@ -7,6 +7,8 @@ Every job reads them with declared schemas and returns a lazy DataFrame.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +21,7 @@ from landfall.operators import reports as R
 from landfall.operators import scans as S
 from landfall.operators import sketches as SK
 from landfall.operators import trading as T
-from landfall.plans.cycle import run_cycle
+from landfall.plans.cycle import run_cycle, run_polls, version_log
 from landfall.plans.ledger import Ledger
 from landfall.schemas import CONTRACT_ITEMS, CONTRACTS, ENDPOINTS, MARKET_TRANSACTIONS
 from landfall.session import configure
@@ -47,6 +49,19 @@ def ledger(spark: SparkSession, tables_dir: str, *feeds: str, keep_text: bool =
     return lg.stage(staging_dir(spark)) if staged else lg
 
 
+def publish(spark: SparkSession, out_root: str | None, **tables: DataFrame) -> DataFrame:
+    """Write tables as one new version under ``out_root`` and return the first as written.
+
+    Without ``out_root`` they go to a new folder of the session's warehouse.
+    """
+    name = next(iter(tables))
+    store = VersionedStore(spark, out_root or f"{spark.conf.get('spark.sql.warehouse.dir')}/{name}-{uuid.uuid4().hex}")
+    current = store.current_version()
+    version = 0 if current is None else current + 1
+    store.write(version, tables)
+    return store.read(name, version)
+
+
 def _text(records: DataFrame) -> DataFrame:
     return S.with_record_text(records)
 
@@ -221,9 +236,9 @@ def decode_contract_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ledger(spark, tables_dir, "contracts", "contract_items", "names").decoded_contract_items
 
 
-def rejected_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Quarantine: every landed record that fails validation, with the first failing check."""
-    return ledger(spark, tables_dir, "transactions", "contracts", "contract_items").rejected
+def rejected_records(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    """Quarantine of every landed record that fails validation, with the reason, published as a table."""
+    return publish(spark, out_root, rejected_records=ledger(spark, tables_dir, "transactions", "contracts", "contract_items").rejected)
 
 
 def reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -252,10 +267,13 @@ def item_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ledger(spark, tables_dir, "contracts").item_requests
 
 
-def item_request_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Item requests still open, numbered per poll and account in the order the collector sends them."""
+def item_request_batches(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    """Item requests still open, numbered per poll and account in the order the collector sends them.
+
+    Published as a table for the collector.
+    """
     lg = ledger(spark, tables_dir, "contracts", "contract_items")
-    return I.request_batches(lg.item_requests, lg.tagged, lg.contract_records)
+    return publish(spark, out_root, item_request_batches=I.request_batches(lg.item_requests, lg.tagged, lg.contract_records))
 
 
 def attach_items(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -274,19 +292,34 @@ def failed_item_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- merges -------------------------------------------------------------------------------------
 
 
-def ingest_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The next market_transactions table: stored rows merged with decoded rows, last write winning."""
-    return ledger(spark, tables_dir, "transactions", "names").market_transactions
+def ingest_transactions(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    """The next market_transactions table: stored rows merged with decoded rows, last write winning.
 
+    Published as a new version together with the quarantine and the counts of the feed.
+    """
+    lg = ledger(spark, tables_dir, "transactions", "names")
+    return publish(spark, out_root, market_transactions=lg.market_transactions,
+                   rejected_records=D.rejected(lg.checked_transactions, "transactions"), ingest_counts=lg.counts_of(transactions=lg.checked_transactions))
 
-def ingest_contracts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The next contracts table: four state columns from the last write, the rest from the first."""
-    return ledger(spark, tables_dir, "contracts").contracts
 
+def ingest_contracts(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    """The next contracts table: four state columns from the last write, the rest from the first.
 
-def ingest_contract_items(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The next contract_items table: new record ids only, first write winning."""
-    return ledger(spark, tables_dir, "contracts", "contract_items", "names").contract_items
+    Published as a new version together with the quarantine, the counts and the item requests still to be made.
+    """
+    lg = ledger(spark, tables_dir, "contracts")
+    return publish(spark, out_root, contracts=lg.contracts, rejected_records=D.rejected(lg.checked_contracts, "contracts"),
+                   ingest_counts=lg.counts_of(contracts=lg.checked_contracts), item_requests=lg.item_requests)
+
+
+def ingest_contract_items(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    """The next contract_items table: new record ids only, first write winning.
+
+    Published as a new version together with the quarantine and the counts of the feed.
+    """
+    lg = ledger(spark, tables_dir, "contracts", "contract_items", "names")
+    return publish(spark, out_root, contract_items=lg.contract_items, rejected_records=D.rejected(lg.checked_items, "contract_items"),
+                   ingest_counts=lg.counts_of(items=lg.checked_items))
 
 
 upsert_transactions = ingest_transactions
@@ -325,9 +358,21 @@ def rebuild_tables(spark: SparkSession, tables_dir: str, out_root: str | None =
     return both.select("table", "record_key", "character_id", "type_id", "type_name", "status")
 
 
-def migrate_stored_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stored transactions table in its fixed ten-column layout, created empty when absent."""
-    return read_or_create(spark, table_path(tables_dir, "stored_transactions"), MARKET_TRANSACTIONS)
+def ledger_versions(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    """Ingest poll by poll, one committed version each, and list the versions with their tables and sizes."""
+    lg = ledger(spark, tables_dir, staged=False)
+    store = VersionedStore(spark, out_root or f"{spark.conf.get('spark.sql.warehouse.dir')}/landfall_polls-{uuid.uuid4().hex}")
+    run_polls(lg.responses, lg.accounts, {table: lg.stored(table) for table in ("market_transactions", "contracts", "contract_items")}, store)
+    return version_log(store)
+
+
+def migrate_stored_transactions(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    """The stored transactions in their fixed ten-column layout.
+
+    All three stored tables are published in their fixed layouts; an absent one is created empty.
+    """
+    stored = _stored(spark, tables_dir, "stored_transactions", "stored_contracts", "stored_contract_items")
+    return publish(spark, out_root, market_transactions=stored[0], contracts=stored[1], contract_items=stored[2])
 
 
 # -- audit reports ------------------------------------------------------------------------------

@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterable
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -267,17 +267,13 @@ class Ledger:
         return self.counts_of(self.checked_transactions, self.checked_contracts, self.checked_items)
 
     @staticmethod
-    def counts_of(transactions: DataFrame, contracts: DataFrame, items: DataFrame | None = None) -> DataFrame:
+    def counts_of(transactions: DataFrame | None = None, contracts: DataFrame | None = None, items: DataFrame | None = None) -> DataFrame:
+        """Counts of the feeds whose checked records are given."""
         frames = [
-            transactions.select("poll_id", "character_id", F.lit("transactions").alias("feed"), "reason"),
-            contracts.select("poll_id", "character_id", F.lit("contracts").alias("feed"), "reason"),
+            checked.select("poll_id", "character_id", F.lit(feed).alias("feed"), "reason")
+            for feed, checked in (("transactions", transactions), ("contracts", contracts), ("contract_items", items)) if checked is not None
         ]
-        if items is not None:
-            frames.append(items.select("poll_id", "character_id", F.lit("contract_items").alias("feed"), "reason"))
-        allrec = frames[0]
-        for frame in frames[1:]:
-            allrec = allrec.unionByName(frame)
-        return allrec.groupBy("poll_id", "character_id", "feed").agg(
+        return reduce(DataFrame.unionByName, frames).groupBy("poll_id", "character_id", "feed").agg(
             F.count(F.lit(1)).alias("fetched"), F.count("reason").alias("skipped")
         ).select("poll_id", "character_id", "feed", "fetched", (F.col("fetched") - F.col("skipped")).alias("saved"),
                  "skipped")
