@@ -25,6 +25,8 @@ MAX_TRUSTED = 20_000
 PRIOR_NGRAMS = 1 << 18
 # Least mean log-likelihood ratio per n-gram of a kept document.
 THRESHOLD = -0.13
+# Few trusted documents shrink all weights towards 0; no document may then be this near to one that shares no n-gram with them.
+UNLIKE = 0.5
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 SYMBOLS = "[#*$%&|<>]"
@@ -50,7 +52,8 @@ def trusted_ids(labels: DataFrame, limit: int = MAX_TRUSTED) -> DataFrame:
 
 
 def ngram_weights(docs: DataFrame, labels: DataFrame, n_buckets: int = N_BUCKETS, limit: int = MAX_TRUSTED) -> DataFrame:
-    """One row, ``weights``: for each slot log P(slot | trusted) - log P(slot | corpus).
+    """One row, ``model``: ``weights``, for each slot log P(slot | trusted) - log P(slot | corpus), and ``least``, the
+    mean weight of a text of which the share UNLIKE has n-grams that no trusted document has.
 
     The corpus counts cover every document.  Without trusted documents all weights are 0, but for rounding.
     """
@@ -71,20 +74,26 @@ def ngram_weights(docs: DataFrame, labels: DataFrame, n_buckets: int = N_BUCKETS
         share = (slot["raw"] + 1) / (F.col("n_raw") + n_buckets)
         return F.log((slot["target"] + PRIOR_NGRAMS * share) / (F.col("n_target") + PRIOR_NGRAMS) / share)
 
-    return totals.select(F.transform("slots", ratio).alias("weights"))
+    # A little lower, so that rounding decides nothing where all weights are 0.
+    least = UNLIKE * F.log(PRIOR_NGRAMS / (F.col("n_target") + PRIOR_NGRAMS)) - 1e-9
+    return totals.select(F.struct(F.transform("slots", ratio).alias("weights"), least.alias("least")).alias("model"))
 
 
-def repeated_words(tokens: Column, pairs: Column) -> Column:
+def repeated_words(tokens: Column, pairs: Column, position_bits: int = 24) -> Column:
     """How many words stand in a three-word window that occurs twice or more in the text.
 
-    Windows are sorted as numbers that hold 40 bits of a hash above 24 bits of position, so
-    equal ones become neighbours; neighbours are then compared by their words.
+    Windows are sorted by a hash and their position, so equal ones become neighbours; neighbours are then
+    compared by their words.  Both fit one number, which sorts fast, with ``position_bits`` for the position;
+    longer texts sort pairs of numbers.
     """
-    def place(x: Column) -> Column:
-        return x.bitwiseAND(F.lit((1 << 24) - 1)).cast("int")
+    def hashed(x: Column, i: Column) -> Column:
+        return x.bitwiseXOR(F.shiftright(F.get(pairs, i), 11))
 
-    def repeated(s: Column) -> Column:
-        near = F.transform(s, lambda x, i: F.when(F.shiftright(x.bitwiseXOR(F.get(s, i + 1)), 24) == 0, i))
+    def count(windows: Column, place, same_hash) -> Column:
+        return let(F.sort_array(windows), lambda s: let(repeated(s, place, same_hash), covered))
+
+    def repeated(s: Column, place, same_hash) -> Column:
+        near = F.transform(s, lambda x, i: F.when(same_hash(x, F.get(s, i + 1)), i))
         both = F.transform(F.filter(near, lambda i: i.isNotNull()), lambda i: F.array(place(F.get(s, i)), place(F.get(s, i + 1))))
         same = F.filter(both, lambda p: F.slice(tokens, p[0] + 1, 3) == F.slice(tokens, p[1] + 1, 3))
         return F.sort_array(F.array_distinct(F.flatten(same)))
@@ -94,9 +103,13 @@ def repeated_words(tokens: Column, pairs: Column) -> Column:
         return F.aggregate(F.transform(p, lambda x, i: F.least(F.get(p, i + 1) - x, F.lit(3))),
                            F.lit(0).cast("long"), lambda a, x: a + x)
 
-    windows = F.transform(F.slice(pairs, 2, F.size(pairs)), lambda x, i: F.shiftleft(x.bitwiseXOR(
-        F.shiftright(F.get(pairs, i), 11)), 24).bitwiseOR(i))
-    return let(F.sort_array(windows), lambda s: let(repeated(s), covered))
+    later = F.slice(pairs, 2, F.size(pairs))
+    one_number = count(F.transform(later, lambda x, i: F.shiftleft(hashed(x, i), position_bits).bitwiseOR(i)),
+                       lambda x: x.bitwiseAND(F.lit((1 << position_bits) - 1)).cast("int"),
+                       lambda x, y: F.shiftright(x.bitwiseXOR(y), position_bits) == 0)
+    two_numbers = count(F.transform(later, lambda x, i: F.struct(hashed(x, i).alias("hash"), i.alias("at"))),
+                        lambda x: x["at"], lambda x, y: x["hash"] == y["hash"])
+    return F.when(F.size(tokens) <= 1 << position_bits, one_number).otherwise(two_numbers)
 
 
 def repeated_lines(text: Column) -> Column:
@@ -117,7 +130,7 @@ def judge(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> D
 
     def measures(w: Column, hashes: Column, pairs: Column) -> Column:
         def add(total: Column, x: Column) -> Column:
-            return total + F.get(F.col("weights"), slot_of(x))
+            return total + F.get(F.col("model.weights"), slot_of(x))
 
         ratio = F.aggregate(pairs, F.aggregate(hashes, F.lit(0.0), add), add)
         return F.struct(
@@ -133,16 +146,15 @@ def judge(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> D
         failed = (m["n_words"] < MIN_WORDS) | (100 * m["n_repeat_words"] > MAX_REPEATED_PERCENT * m["n_words"])
         return F.struct(*(m[c].alias(c) for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")),
                         failed.alias("base_failed"), m["llr"].alias("llr"),
-                        (~failed & (m["llr"] >= threshold)).alias("kept"))
+                        (~failed & (m["llr"] >= F.greatest(F.lit(threshold), F.col("model.least")))).alias("kept"))
 
-    weights = ngram_weights(docs, labels)
-    rows = docs.select(F.struct("*").alias("doc")).withColumn("weights", weights.scalar())
+    rows = docs.select(F.struct("*").alias("doc")).withColumn("model", ngram_weights(docs, labels).scalar())
     return rows.select("doc", let(let(words(text), lambda w: let(
         word_hashes(w), lambda h: let(pair_hashes(h), lambda p: measures(w, h, p)))), decide).alias("verdict"))
 
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that pass, with their own columns."""
+    """The documents that pass, with their own columns.  NULL, empty and short texts do not pass; repeated rows pass alike."""
     return judge(docs, labels).filter("verdict.kept").select("doc.*")
 
 

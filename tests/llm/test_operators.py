@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from landfall.llm import (compression_quality, jaccard, licenses, nearest, packing, passages, quality_rules, source_mix,
                           suffix_tree, url_lists)
+from landfall.llm.common import words as words_of
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, n_words string"
 
@@ -65,6 +66,37 @@ def test_quality_measures(docs, labels, rows):
     assert quality_rules.keep_good(docs, labels).columns == docs.columns
 
 
+@pytest.mark.parametrize("position_bits", [3, 24])
+def test_repeated_words_of_short_and_long_texts(docs, rows, position_bits):
+    read = docs.select("doc_id", words_of(F.col("text")).alias("tokens")).withColumn("pairs", quality_rules.pair_hashes(quality_rules.word_hashes(F.col("tokens"))))
+    got = dict(read.cache().select("doc_id", quality_rules.repeated_words(F.col("tokens"), F.col("pairs"), position_bits)).collect())
+    for doc_id, text, *_ in rows:
+        w = words(text)
+        seen = Counter(zip(w, w[1:], w[2:]))
+        assert got[doc_id] == len({k + j for k, x in enumerate(zip(w, w[1:], w[2:])) if seen[x] > 1 for j in range(3)})
+
+
+def test_few_trusted_documents_still_reject_junk(spark):
+    """Made-up prose and made-up junk; 20 of the 400 documents are labelled good."""
+    r = random.Random(7)
+    prose, junk = (["".join(r.choices(letters, k=6)) for _ in range(500)] for letters in ("abcdefgh", "0123456789#$"))
+    table = [(k, " ".join(r.choices(prose if k % 2 else junk, k=120))) for k in range(400)]
+    labels = spark.createDataFrame([(k, 1, 0) for k in range(1, 41, 2)], "doc_id long, quality int, toxic int")
+    got = quality_rules.judge(spark.createDataFrame(table, "doc_id long, text string"), labels).select("doc.doc_id", "verdict.*").collect()
+    assert not any(x["base_failed"] for x in got)
+    assert all(x["kept"] == bool(x["doc_id"] % 2) for x in got)
+
+
+def test_mixture_is_read_in_the_order_of_its_schedule(spark):
+    """Every stretch of the mix follows the weights 3, 1 and 2, not only the whole."""
+    table = [(k, " ".join(["word"] * 1000), "abc"[k % 3]) for k in range(900)]
+    docs = spark.createDataFrame(table, "doc_id long, text string, source string")
+    mixed = [r["source"] for r in source_mix.repeat_to_targets(docs).select("source").collect()]
+    shares = [n / len(mixed) for n in map(mixed.count, "abc")]
+    for at in range(0, len(mixed) - 120, 120):
+        assert [mixed[at:at + 120].count(s) / 120 for s in "abc"] == pytest.approx(shares, abs=0.08)
+
+
 def test_mixture_meets_targets(docs, rows):
     got = source_mix.mix(docs).collect()
     assert sorted(r["doc_id"] for r in got) == [r[0] for r in rows]
