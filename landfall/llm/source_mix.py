@@ -66,7 +66,7 @@ def _with_start(df: DataFrame, group: str, chunk: str, order: list, value: Colum
 
 
 def schedule(targets: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
-    """The slots of the mix: slot, source_no, block (of the source) and words to read from its start."""
+    """The slots of the mix: slot, source_no, turn (times the source was read before), block of the source and words to read from its start."""
     size, want = F.col("source_size"), F.floor("target")
     passes, blocks = F.floor(want / size), F.ceil(size / block_words)
     needs = staged(targets.filter("target >= 1").withColumn("blocks", blocks).withColumn(
@@ -91,7 +91,7 @@ def schedule(targets: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     turn_no, block = F.floor(F.col("rank") / F.col("blocks")), F.col("rank") % F.col("blocks")
     left = F.floor("target") - turn_no * F.col("source_size") - block * block_words
     return ranked.join(needs, "source_no").filter("rank < needed").select(
-        "slot", "source_no", block.alias("block"), F.least(F.lit(block_words), left).alias("words"))
+        "slot", "source_no", turn_no.alias("turn"), block.alias("block"), F.least(F.lit(block_words), left).alias("words"))
 
 
 def laid_out(docs: DataFrame) -> DataFrame:
@@ -112,7 +112,7 @@ def laid_out(docs: DataFrame) -> DataFrame:
 
 
 def mixture(placed: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
-    """The mix as pieces of documents: slot, source_no, start (names the document) and words taken."""
+    """The mix as pieces of documents: slot, turn, source_no, start (names the document) and words taken."""
     targets = placed.select("source_no", "source_size", "target").distinct()
     end = F.col("start") + F.col("size") * F.col("copies")
     pieces = placed.filter("size > 0").select("source_no", "start", end.alias("end"), F.explode(F.sequence(
@@ -120,34 +120,44 @@ def mixture(placed: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     edge = F.col("block") * block_words
     taken = F.least(F.col("end"), edge + F.col("words")) - F.greatest(F.col("start"), edge)
     return pieces.join(schedule(targets, block_words), ["source_no", "block"]).select(
-        "slot", "source_no", "start", taken.alias("taken")).filter("taken > 0")
+        "slot", "turn", "source_no", "start", taken.alias("taken")).filter("taken > 0")
 
 
 def mix(docs: DataFrame) -> DataFrame:
     """Words the mix takes from each distinct (doc_id, source, text), repeats counted, as ``taken``.
 
-    Documents without words are taken 0 times; an empty table gives an empty one.
+    ``slots`` has the slot at which the document begins in each turn of its source that takes it, so the
+    mix can be read in the order of its schedule.  Documents without words are taken 0 times and have no
+    slots; an empty table gives an empty one.
     """
     placed = laid_out(docs)
-    taken = mixture(placed).groupBy("source_no", "start").agg(F.sum("taken").alias("taken"))
+    begins = (F.min(F.when(F.col("turn") == k, F.col("slot"))) for k in range(MAX_PASSES))
+    taken = mixture(placed).groupBy("source_no", "start").agg(F.sum("taken").alias("taken"), F.array_compact(F.array(*begins)).alias("slots"))
     sized = placed.filter("size > 0").join(taken, ["source_no", "start"], "left")
-    return sized.unionByName(placed.filter("size = 0").withColumn("taken", F.lit(0).cast("long"))).withColumn(
-        "taken", F.coalesce("taken", F.lit(0)).cast("long"))
+    every = sized.unionByName(placed.filter("size = 0"), allowMissingColumns=True)
+    return every.withColumn("taken", F.coalesce("taken", F.lit(0)).cast("long")).withColumn(
+        "slots", F.coalesce("slots", F.array().cast("array<long>")))
 
 
 def repeat_to_targets(docs: DataFrame) -> DataFrame:
-    """The mixed corpus in whole documents: each row of ``docs`` as often as the mix takes it, to the nearest time."""
+    """The mixed corpus in whole documents: each row of ``docs`` as often as the mix takes it, to the nearest time.
+
+    Rows come in the order of the schedule, so that every stretch of them follows the weights.  Rows without
+    words (NULL, empty) are not taken, repeated rows are taken alike, and an empty table gives an empty one.
+    """
     times = mix(docs).select(F.col("doc_id").alias("_id"), F.col("source").alias("_source"), F.col("text_hash").alias("_hash"),
-                             F.round(F.col("taken") / F.greatest(F.col("size") * F.col("copies"), F.lit(1))).cast("int").alias("_times"))
+                             F.round(F.col("taken") / F.greatest(F.col("size") * F.col("copies"), F.lit(1))).cast("int").alias("_times"), F.col("slots").alias("_slots"))
     rows = docs.select(F.struct("*").alias("doc"))
     same = (F.col("doc.doc_id").eqNullSafe(F.col("_id")) & F.col("doc.source").eqNullSafe(F.col("_source"))
             & (F.xxhash64("doc.text") == F.col("_hash")))
-    return rows.join(times.filter("_times > 0"), same).select(
-        "doc", F.explode(F.array_repeat(F.lit(0), F.col("_times")))).select("doc.*")
+    turns = F.sequence(F.lit(0), F.col("_times") - 1)
+    slot = F.get("_slots", F.least(F.col("_turn"), F.size("_slots") - 1))
+    return rows.join(times.filter("_times > 0"), same).select("doc", "_slots", F.explode(turns).alias("_turn")).orderBy(
+        slot, F.xxhash64("doc.doc_id")).select("doc.*")
 
 
 def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per document: its words, its source's words and target, and the words the mix takes from it."""
+    """One row per document: its words, its source's words and target, the words the mix takes from it and where in the mix it begins."""
     rows = mix(read_table(spark, tables_dir, "documents")).withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
     share = F.floor((F.col("taken") + F.col("copy")) / F.col("copies")).cast("long")
-    return rows.select("doc_id", "size", "source_size", "target", share.alias("taken"), "source")
+    return rows.select("doc_id", "size", "source_size", "target", share.alias("taken"), "source", F.get("slots", F.lit(0)).alias("first_slot"))
