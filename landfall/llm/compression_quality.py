@@ -19,9 +19,8 @@ from pyspark.sql import functions as F
 
 from landfall.llm.common import read_table
 
-# Most labelled texts taken of each class, in hash order of their ids, and characters of a random place in each.
+# Most labelled texts taken of each class, in hash order of their ids; each is read whole.
 SAMPLE_TEXTS = 3000
-SAMPLE_CHARS = 8000
 DICTIONARY_BYTES = 256 * 1024
 LEVEL = 3
 BLOCK_BYTES = 4096
@@ -55,14 +54,12 @@ def difference(text: str | None, good: bytes, bad: bytes) -> float:
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame) -> list[tuple[int, str]]:
-    """(quality, text) of at most SAMPLE_TEXTS texts of each class, at most SAMPLE_CHARS characters each."""
+    """(quality, text) of at most SAMPLE_TEXTS texts of each class."""
     known = labels.filter(F.col("doc_id").isNotNull() & ~held_out()).select("doc_id", F.col("quality").cast("int").alias("quality"))
     shuffle = [F.xxhash64("doc_id"), F.col("doc_id")]
     ids = functools.reduce(DataFrame.unionByName, (
         known.filter(F.col("quality") == q).distinct().orderBy(*shuffle).limit(SAMPLE_TEXTS) for q in (0, 1)))
-    first = 1 + F.pmod(F.xxhash64("doc_id", F.lit(1)), F.greatest(F.length("text") - SAMPLE_CHARS, F.lit(0)) + 1).cast("int")
-    found = docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id").filter("text is not null")
-    rows = found.select("doc_id", "quality", F.substring(F.col("text"), first, F.lit(SAMPLE_CHARS)).alias("text")).collect()
+    rows = docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id").filter("text is not null").collect()
     return [(r["quality"], r["text"]) for r in sorted(rows, key=lambda r: (r["doc_id"] * 2654435761 % 2**32, r["text"]))]
 
 
@@ -70,7 +67,7 @@ def train_dictionary(texts: list[str]) -> bytes:
     """A dictionary from the texts; from their plain content when there are too few to train on."""
     import zstandard
 
-    blocks = [t.encode()[at:at + BLOCK_BYTES] for t in texts for at in range(0, len(t.encode()), BLOCK_BYTES)]
+    blocks = [data[at:at + BLOCK_BYTES] for data in map(str.encode, texts) for at in range(0, len(data), BLOCK_BYTES)]
     size = sum(map(len, blocks))
     try:
         return zstandard.train_dictionary(min(DICTIONARY_BYTES, max(size // 8, 1024)), blocks, level=LEVEL).as_bytes()
