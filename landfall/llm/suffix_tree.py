@@ -29,9 +29,13 @@ from landfall.llm.hashing import hashed_words, mixed, slices
 
 # Longest context: with the byte that follows, it fills a 64-bit number.
 DEPTH = 7
-# Contexts up to this length are few whatever the corpus; longer ones are split among PARTS by their last SHORT + 1 bytes.
+# Contexts up to this length are few whatever the corpus; longer ones are split among the parts by their last SHORT + 1 bytes.
 SHORT = 2
+# Parts of the tree: this many at least, and more with more chunks, so that a part stays small enough for one task.
 PARTS = 512
+PARTS_PER_CHUNK = 2
+# Parts that a chunk asks in one batch.
+PARTS_AT_ONCE = 32
 # Least number of places at which a kept context occurs.
 MIN_COUNT = 20
 # Least divergence (in nats) from the shorter context, and how many places the shorter one counts for in smoothing.
@@ -163,10 +167,10 @@ def look_back(runs: np.ndarray, n: np.ndarray, chance: np.ndarray, kept: np.ndar
     return chance, kept
 
 
-def by_part(runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def by_part(runs: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
     """An order of the runs by the part of the tree that knows them, and where each part starts in it (one entry more)."""
-    part = (mixed(runs >> np.uint64(56 - 8 * SHORT)) % np.uint64(PARTS)).astype("u2")
-    return np.argsort(part, kind="stable"), np.concatenate(([0], np.cumsum(np.bincount(part, minlength=PARTS))))
+    part = (mixed(runs >> np.uint64(56 - 8 * SHORT)) % np.uint64(parts)).astype("u2" if parts < 1 << 16 else "u4")
+    return np.argsort(part, kind="stable").astype("i4"), np.concatenate(([0], np.cumsum(np.bincount(part, minlength=parts))))
 
 
 def to_planes(values: np.ndarray) -> bytes:
@@ -178,7 +182,7 @@ def from_planes(data: bytes, kind: str) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data, "u1").reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
 
 
-def run_scores(docs: DataFrame, counted: DataFrame) -> DataFrame:
+def run_scores(docs: DataFrame, counted: DataFrame, parts: int) -> DataFrame:
     """log10 probability by the tree of the different runs of each chunk, in the order of ``by_part``."""
     short = counted.filter("kind = 0").select("key", "n").toArrow()
     keys, n = short["key"].to_numpy().view("u8"), short["n"].to_numpy()
@@ -186,27 +190,28 @@ def run_scores(docs: DataFrame, counted: DataFrame) -> DataFrame:
     keys, even = keys[order], np.full(len(keys), 1 / 256)
     known = docs.sparkSession.sparkContext.broadcast((keys, *look_back(keys, n[order], even, even, range(SHORT + 1))))
 
-    def ask(table: pa.Table) -> pa.Table:
-        found = []
-        texts, held = table["text"].combine_chunks(), table["held_out"].combine_chunks()
-        for part in slices(texts):
-            data, bounds = as_bytes(texts[part])
-            runs, n = tallied(runs_of(data, bounds), learnt_places(held[part], bounds))
-            order, edges = by_part(runs)
-            found.append((runs[order], n[order], edges))
-        rows = []
-        for k in range(PARTS):
-            runs, n = summed([runs[e[k]:e[k + 1]] for runs, _, e in found], [n[e[k]:e[k + 1]] for _, n, e in found])
-            if len(runs):
-                rows.append((k, to_planes(runs), to_planes(n)))
-        part, asked, times = zip(*rows)
-        return pa.table({"chunk": pa.array([table["chunk"][0].as_py()] * len(rows), pa.int64()), "part": pa.array(part, pa.int32()),
-                         "runs": pa.array(asked, pa.binary()), "n": pa.array(times, pa.binary())})
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunk, found = None, []
+        for batch in batches:
+            for part in slices(batch["text"]):
+                chunk = batch["chunk"][0].as_py()
+                data, bounds = as_bytes(batch["text"][part])
+                runs, n = tallied(runs_of(data, bounds), learnt_places(batch["held_out"][part], bounds))
+                order, edges = by_part(runs, parts)
+                found.append((runs[order], n.astype("u4")[order], edges))
+        for first in range(0, parts, PARTS_AT_ONCE):
+            rows = []
+            for k in range(first, min(first + PARTS_AT_ONCE, parts)):
+                runs, n = summed([runs[e[k]:e[k + 1]] for runs, _, e in found], [n[e[k]:e[k + 1]] for _, n, e in found])
+                if len(runs):
+                    rows.append((chunk, k, to_planes(runs), to_planes(n.astype("u4"))))
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], ["chunk", "part", "runs", "n"])
 
     def answer(table: pa.Table) -> pa.Table:
         asked = [from_planes(r.as_py(), "u8") for r in table["runs"]]
         runs, place = np.unique(np.concatenate(asked), return_inverse=True)
-        n = np.bincount(place, np.concatenate([from_planes(r.as_py(), "i8") for r in table["n"]]), len(runs))
+        n = np.bincount(place, np.concatenate([from_planes(r.as_py(), "u4") for r in table["n"]]), len(runs))
         keys, chance, kept = known.value
         at = np.searchsorted(keys, short_runs(runs))
         found = np.log10(look_back(runs, n, chance[at], kept[at], range(SHORT + 1, DEPTH + 1))[1]).astype("f4")[place]
@@ -214,24 +219,25 @@ def run_scores(docs: DataFrame, counted: DataFrame) -> DataFrame:
         return pa.table({"chunk": table["chunk"], "part": table["part"],
                          "log10": pa.array([to_planes(found[a:b]) for a, b in zip(edges[:-1], edges[1:])], pa.binary())})
 
+    types = [pa.int64(), pa.int32(), pa.binary(), pa.binary()]
     asked = docs.select("chunk", "held_out", "text").groupBy("chunk").applyInArrow(ask, "chunk long, part int, runs binary, n binary")
     return staged(asked.groupBy("part").applyInArrow(answer, "chunk long, part int, log10 binary"))
 
 
-def tree_scores(texts: pa.Array, answers: pa.Table) -> np.ndarray:
+def tree_scores(texts: pa.Array, answers: pa.Table, parts: int) -> np.ndarray:
     """log10 probability of each text of a chunk, from the chunk's rows of ``run_scores``."""
     read = []
     for part in slices(texts):
         data, bounds = as_bytes(texts[part])
         runs, place = np.unique(runs_of(data, bounds), return_inverse=True)
-        order, edges = by_part(runs)
-        read.append((runs[order], order, edges, np.empty(len(runs)), place.astype("i4"), np.concatenate(([0], np.cumsum(np.diff(bounds) - DEPTH)))))
+        order, edges = by_part(runs, parts)
+        read.append((runs[order], order, edges, np.empty(len(runs), "f4"), place.astype("i4"), np.concatenate(([0], np.cumsum(np.diff(bounds) - DEPTH)))))
     for k, answer in zip(answers["part"].to_pylist(), answers["log10"]):
         asked = [runs[edges[k]:edges[k + 1]] for runs, _, edges, *_ in read]
         every, known = different(np.concatenate(asked)), from_planes(answer.as_py(), "f4")
         for runs, (_, order, edges, log10, *_) in zip(asked, read):
             log10[order[edges[k]:edges[k + 1]]] = known[np.searchsorted(every, runs)]
-    return np.concatenate([np.diff(np.concatenate(([0.0], np.cumsum(log10[place])))[bounds]) for *_, log10, place, bounds in read])
+    return np.concatenate([np.diff(np.concatenate(([0.0], np.cumsum(log10[place], dtype="f8")))[bounds]) for *_, log10, place, bounds in read])
 
 
 def score(docs: DataFrame) -> DataFrame:
@@ -243,9 +249,11 @@ def score(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("long"), held_out().alias("held_out"), F.col("text").cast("string"))
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    docs = docs.withColumn("chunk", F.pmod(F.xxhash64("doc_id", "text"), F.lit(size // CHUNK_BYTES + 1)))
+    chunks = size // CHUNK_BYTES + 1
+    parts = max(PARTS, PARTS_PER_CHUNK * chunks)
+    docs = docs.withColumn("chunk", F.pmod(F.xxhash64("doc_id", "text"), F.lit(chunks)))
     counted = counts(docs)
-    answers = run_scores(docs, counted)
+    answers = run_scores(docs, counted, parts)
     total, distinct, texts = counted.filter("kind > 0").agg(
         F.coalesce(F.sum("n"), F.lit(0)), F.count(F.when(F.col("kind") == 1, 1)),
         F.coalesce(F.sum(F.when(F.col("kind") == 2, F.col("n"))), F.lit(0))).first()
@@ -270,7 +278,7 @@ def score(docs: DataFrame) -> DataFrame:
             found_in.append(pa.table([pa.array(np.diff(bounds) + 1), pa.array(np.diff(total_at[bounds]) + end), rest], ["n_tokens", "common_score", "rest"]))
         scored = pa.concat_tables(found_in)
         return pa.table({"doc_id": table["doc_id"], "held_out": table["held_out"], "n_tokens": scored["n_tokens"],
-                         "common_score": scored["common_score"], "score": pa.array(tree_scores(texts, answers)), "rest": scored["rest"]})
+                         "common_score": scored["common_score"], "score": pa.array(tree_scores(texts, answers, parts)), "rest": scored["rest"]})
 
     rows = docs.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(
         read, "doc_id long, held_out boolean, n_tokens long, common_score double, score double, rest array<long>")
