@@ -21,7 +21,7 @@ from landfall.operators import reports as R
 from landfall.operators import scans as S
 from landfall.operators import sketches as SK
 from landfall.operators import trading as T
-from landfall.plans.cycle import run_cycle, run_polls, version_log
+from landfall.plans.cycle import change_log, run_cycle, run_polls, version_log, write_changes
 from landfall.plans.ledger import Ledger
 from landfall.schemas import CONTRACT_ITEMS, CONTRACTS, ENDPOINTS, MARKET_TRANSACTIONS
 from landfall.session import configure
@@ -358,12 +358,29 @@ def rebuild_tables(spark: SparkSession, tables_dir: str, out_root: str | None =
     return both.select("table", "record_key", "character_id", "type_id", "type_name", "status")
 
 
-def ledger_versions(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
-    """Ingest poll by poll, one committed version each, and list the versions with their tables and sizes."""
+def _poll_versions(spark: SparkSession, tables_dir: str, out_root: str | None) -> tuple[dict[str, DataFrame], VersionedStore]:
+    """The stored tables, and the store to which every poll committed its version of them."""
     lg = ledger(spark, tables_dir, staged=False)
     store = VersionedStore(spark, out_root or f"{spark.conf.get('spark.sql.warehouse.dir')}/landfall_polls-{uuid.uuid4().hex}")
-    run_polls(lg.responses, lg.accounts, {table: lg.stored(table) for table in ("market_transactions", "contracts", "contract_items")}, store)
-    return version_log(store)
+    stored = {table: lg.stored(table) for table in ("market_transactions", "contracts", "contract_items")}
+    run_polls(lg.responses, lg.accounts, stored, store)
+    return stored, store
+
+
+def ledger_versions(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    """Ingest poll by poll, one committed version each, and list the versions with their tables and sizes."""
+    return version_log(_poll_versions(spark, tables_dir, out_root)[1])
+
+
+def ledger_changes(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    """Ingest poll by poll and list the rows that each poll added to or changed in the three tables.
+
+    The changed rows are written in full under ``changes`` in ``out_root``, one version per poll.
+    """
+    stored, store = _poll_versions(spark, tables_dir, out_root)
+    changes = VersionedStore(spark, f"{store.root}/changes")
+    write_changes(stored, store, changes)
+    return change_log(changes)
 
 
 def migrate_stored_transactions(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:

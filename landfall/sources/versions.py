@@ -63,6 +63,14 @@ class VersionedStore:
             raise LookupError(f"no committed version under {self.root}")
         return self.spark.read.parquet(self.table_path(table, version))
 
+    def read_all(self, table: str) -> DataFrame:
+        """The rows of every committed version of a table, with the column ``version``."""
+        versions = self.committed_versions()
+        if not versions:
+            raise LookupError(f"no committed version under {self.root}")
+        paths = [self.table_path(table, v) for v in versions]
+        return self.spark.read.option("basePath", f"{self.root}/{table}").parquet(*paths)
+
     def write(self, version: int, tables: dict[str, DataFrame],
               metrics: Callable[[], dict[str, int]] | None = None) -> bool:
         """Write all tables of a version, then its commit record.  Returns False when already committed.
