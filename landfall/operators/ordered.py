@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from landfall.sources.staging import staged
 
 CHUNK = "_chunk"
+ROW = "_row_in_chunk"
 
 
 class Ordered:
@@ -32,7 +33,8 @@ class Ordered:
         """
         within = Window.partitionBy(CHUNK, *self.keys).orderBy(*self.order)
         so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        from_here = within.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+        # Read backwards, as Spark goes through the rest of the rows again for each row of a frame that ends with the last one.
+        from_here = Window.partitionBy(CHUNK, *self.keys).orderBy(F.col(ROW).desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
         chunks = Window.partitionBy(*self.keys).orderBy(CHUNK)
         before = chunks.rowsBetween(Window.unboundedPreceding, -1)
         after = chunks.rowsBetween(1, Window.unboundedFollowing)
@@ -46,7 +48,7 @@ class Ordered:
                 parts = reduce(value), reduce(total).over(before), reduce(value).over(so_far)
             elif function == "next":
                 both = F.coalesce(here, rest)
-                parts = F.min_by(value, place), F.first(total, ignorenulls=True).over(after), F.first(value, ignorenulls=True).over(from_here)
+                parts = F.min_by(value, place), F.first(total, ignorenulls=True).over(after), F.last(value, ignorenulls=True).over(from_here)
             else:
                 both = F.coalesce(here, rest)
                 mine = F.lag(value).over(within) if function == "previous" else F.last(value, ignorenulls=True).over(so_far)
@@ -67,5 +69,8 @@ class Ordered:
         held = self.rows.columns
         out = object.__new__(Ordered)
         out.keys, out.order = self.keys, self.order
-        out.rows = self.rows.select("*", *local).join(F.broadcast(spread), same, "left").select(*held, *merged)
+        rows = self.rows
+        if any(function == "next" for function, _ in columns.values()):
+            rows = rows.withColumn(ROW, F.row_number().over(within))
+        out.rows = rows.select("*", *local).join(F.broadcast(spread), same, "left").select(*held, *merged)
         return out
