@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 
 from landfall.functions.dates import parse_timestamp
 from landfall.functions.names import placeholder_name
-from landfall.functions.records import CONTRACT, CONTRACT_ITEM, TRANSACTION, record_key, reject_reason, typed_value
+from landfall.functions.records import (
+    CONTRACT, CONTRACT_ITEM, TRANSACTION, is_plain, read_values, record_key, reject_reason, typed_value,
+)
+from landfall.operators.decode import check_records
 from landfall.operators.envelope import label_exchanges
 from tests import model as M
 from tests.compare import norm
@@ -108,6 +111,37 @@ def test_validation_and_typing_match_model(spark, layout, model_layout):
                 assert norm(row[f.column]) == norm(typed[f.column]), (f.column, rec)
 
 
+@pytest.mark.parametrize("layout,model_layout", LAYOUTS, ids=lambda v: getattr(v, "feed", ""))
+def test_records_read_in_one_pass_match_model(spark, layout, model_layout):
+    # Records are made up for the test: good ones with one odd value or one absent key each, and wholly random ones.
+    rng = random.Random(11)
+    odd = [None, True, 7, 2**31, 2**63, 1.5, 2.0, 1e300, "NaN", "Infinity", "12", "true", "null", "{}", "", "Z", "a:null", "Gálvö\"\n", "y" * 256, [1], ["Z"], {"a": "Z"}]
+    records = [{f.key: _good_value(rng, f) for f in layout.fields} for _ in range(3)] + _random_records(layout, 300, seed=5)
+    for f in layout.fields:
+        good = {g.key: _good_value(rng, g) for g in layout.fields}
+        records += [good | {f.key: value} for value in odd] + [{k: v for k, v in good.items() if k != f.key}]
+    scanned = spark.createDataFrame([(n, json.dumps(r)) for n, r in enumerate(records)], "pos int, body string").select("pos", F.parse_json("body").alias("element"))
+    got = check_records(scanned, layout).orderBy("pos").collect()
+    assert len(got) == len(records)
+    for row, rec in zip(got, records):
+        want = M.reason(rec, model_layout)
+        assert row["reason"] == want, (rec, row)
+        key = rec.get(layout.key) if isinstance(rec, dict) else None
+        assert row["record_key"] == (key if M.is_int(key) else None)
+        if want is None:
+            typed = M.typed(rec, model_layout)
+            assert {f.column: norm(row["typed"][f.column]) for f in layout.fields} == {f.column: norm(typed[f.column]) for f in layout.fields}, rec
+
+
+def test_good_records_are_plain(spark):
+    rng = random.Random(3)
+    for layout, _ in LAYOUTS:
+        records = [(json.dumps({f.key: _good_value(rng, f) for f in layout.fields}),) for _ in range(20)]
+        text = F.col("text")
+        plain = spark.createDataFrame(records, "text string").select(is_plain(F.parse_json(text), text, read_values(text, layout), layout))
+        assert all(row[0] for row in plain.collect())
+
+
 def test_labels_of_odd_bodies(spark):
     # Bodies are made up for the test: arrays, error objects, HTML, truncated JSON, text after an array.
     rows = [
