@@ -12,7 +12,10 @@ Pieces are packed in groups of bounded size, each in one task; more data means m
 from __future__ import annotations
 
 import functools
+import json
 import os
+import re
+import struct
 import zlib
 from bisect import bisect_right
 from collections.abc import Iterator
@@ -33,41 +36,71 @@ GROUP_PIECES = 50_000
 # Bytes of words and ids that a Python process remembers, and what each word takes besides.
 CACHED_BYTES = 40_000_000
 WORD_BYTES = 150
+# Bytes of text cut into words at once; each word is an object many times its size.
+SLICE_BYTES = 500_000
+# Words that the whole tokenizer takes at once.
+BATCH_WORDS = 1000
+# The vocabulary writes each byte as a printable character: these as they are, the others from U+0100 on.
+_PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+BYTE_CHARACTERS = {b: 256 + n for n, b in enumerate(sorted(set(range(256)).difference(_PRINTABLE)))}
 
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
+# A part of a text as the vocabulary cuts it (SPLIT below), made of lower-case letters of UTF-8 up to U+00FF or of ASCII marks.
+_PART = rb"(?>'s|'t|'re|'ve|'m|'ll|'d|(?:[a-z]+|\xc3[\x9f-\xb6\xb8-\xbf])+|[0-9]|[!-/:-@\[-`{-~]+)"
+
+
 class WordIds:
     """Token ids of texts as little-endian 32-bit numbers.
 
     The vocabulary drops white space and never joins characters across it, so a text's ids
     are its words' ids in a row, and each different word is looked up once.  It ignores case,
     but for special tokens, which start with a mark.
+
+    It also cuts words into parts that never join.  Plain parts are found here, and new ones need
+    only the vocabulary's model; from any other character on, the rest of a word takes the whole tokenizer.
     """
 
     MARK = b"<|"
+    SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+    PART = re.compile(_PART)
+    # A part is only sure if no character follows that could belong to it.
+    PARTS = re.compile(_PART + rb"(?![\x00-\x08\x0e-\x1f\x7f-\xff])|[^ \t\n\x0b\f\r]+")
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
+        self.model = self.tokenizer.model
+        steps = (json.loads(definition).get("pre_tokenizer") or {}).get("pretokenizers", [])
+        self.has_parts = [s["type"] for s in steps] == ["Split", "ByteLevel"] and steps[0]["pattern"] == {"Regex": self.SPLIT}
         self.known: dict[bytes, bytes] = {}
         self.held = 0
 
     def encode(self, texts: list[str]) -> list[bytes]:
         raw = [(t or "").encode() for t in texts]
-        split = [(t if self.MARK in t else t.lower()).split() for t in raw]
-        new = list(set().union(*split).difference(self.known))
+        split = [t.split() if self.MARK in t else self.PARTS.findall(t.lower()) if self.has_parts else t.lower().split() for t in raw]
         if self.held > CACHED_BYTES:
             self.known.clear()
             self.held = 0
-            new = list(set().union(*split))
-        for word, found in zip(new, self.tokenizer.encode_batch([w.decode() for w in new], add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, "<u4").tobytes()
-            self.held += len(word) + 4 * len(found.ids) + WORD_BYTES
+        others = []
+        for word in set().union(*split).difference(self.known):
+            if self.has_parts and self.PART.fullmatch(word):
+                self._keep(word, [t.id for t in self.model.tokenize(word.decode("latin-1").translate(BYTE_CHARACTERS))])
+            else:
+                others.append(word)
+        for at in range(0, len(others), BATCH_WORDS):
+            batch = others[at:at + BATCH_WORDS]
+            for word, found in zip(batch, self.tokenizer.encode_batch([w.decode() for w in batch], add_special_tokens=False)):
+                self._keep(word, found.ids)
         return [b"".join(map(self.known.__getitem__, w)) for w in split]
 
+    def _keep(self, word: bytes, ids: list[int]) -> None:
+        self.known[word] = struct.pack(f"<{len(ids)}I", *ids)
+        self.held += len(word) + 4 * len(ids) + WORD_BYTES
+
 
 @functools.lru_cache(maxsize=1)
 def word_ids(definition: str) -> WordIds:
@@ -86,7 +119,7 @@ def tokenize(docs: DataFrame, definition: str, capacity: int = CAPACITY, with_id
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = word_ids(definition)
         for batch in batches:
-            for part in slices(batch["text"]):
+            for part in slices(batch["text"], SLICE_BYTES):
                 rows = []
                 ids_of = words.encode(batch["text"][part].to_pylist())
                 for doc_id, ids in zip(batch["doc_id"][part].to_pylist(), ids_of):

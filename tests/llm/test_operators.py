@@ -187,6 +187,19 @@ def test_packing_round_trip(docs, rows):
         assert [o for o, _ in held] == [sum(n for _, n in held[:k]) for k in range(len(held))] and sum(n for _, n in held) <= 256
 
 
+def test_words_share_the_ids_of_their_parts():
+    words = packing.WordIds(packing.tokenizer_definition())
+    words.encode(["stone wall"])
+    words.encode(["Wall,stone stone,WALL wall"])
+    assert set(words.known) == {b"stone", b"wall", b","}
+    # Characters on which parts join or change, in random order, made up for the test.
+    r = random.Random(3)
+    texts = ["".join(r.choice("ab'sdtrevml09.,<|>\u00c9\u00e9 \u00df\u00d7\u00f7\u00b5\u00b2\u00a0\x85\x00\u0301\u0338\u03a3\u4e2d\n=_-") for _ in range(r.randint(0, 40)))
+             for _ in range(2000)] + ["<|endoftext|> a<|STARTOFTEXT|>b"]
+    whole = words.tokenizer.encode_batch(texts, add_special_tokens=False)
+    assert [np.frombuffer(x, "<u4").tolist() for x in words.encode(texts)] == [x.ids for x in whole]
+
+
 def test_pipeline_keeps_the_tokens(spark, docs, rows):
     import corpus_pipeline
     got = corpus_pipeline.pack_sequences(spark, docs, "").collect()
