@@ -48,7 +48,8 @@ PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
 # A part of a text as the vocabulary cuts it (SPLIT below), made of lower-case letters of UTF-8 up to U+00FF or of ASCII marks.
-_PART = rb"(?>'s|'t|'re|'ve|'m|'ll|'d|(?:[a-z]+|\xc3[\x9f-\xb6\xb8-\xbf])+|[0-9]|[!-/:-@\[-`{-~]+)"
+_LETTERS = rb"[a-z]++(?:\xc3[\x9f-\xb6\xb8-\xbf][a-z]*+)*+|(?:\xc3[\x9f-\xb6\xb8-\xbf][a-z]*+)++"
+_PART = rb"(?>" + _LETTERS + rb"|[0-9]|'(?:[stmd]|re|ve|ll)|[!-/:-@\[-`{-~]+)"
 
 
 class WordIds:
@@ -88,7 +89,8 @@ class WordIds:
         others = []
         for word in set().union(*split).difference(self.known):
             if self.has_parts and self.PART.fullmatch(word):
-                self._keep(word, [t.id for t in self.model.tokenize(word.decode("latin-1").translate(BYTE_CHARACTERS))])
+                part = word.decode() if word.isascii() else word.decode("latin-1").translate(BYTE_CHARACTERS)
+                self._keep(word, [t.id for t in self.model.tokenize(part)])
             else:
                 others.append(word)
         for at in range(0, len(others), BATCH_WORDS):
