@@ -35,7 +35,7 @@ def shuffles_removed(spark: SparkSession) -> Iterator[None]:
 _folders: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
 
 
-def staged(df: DataFrame) -> DataFrame:
+def staged(df: DataFrame, compression: str = "snappy") -> DataFrame:
     """Write ``df`` once to the cluster's shared folder and read it back.
 
     Work that several later steps share runs once, and a lost executor costs only a
@@ -44,7 +44,7 @@ def staged(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     path = f"{staging_dir(spark)}/staged-{uuid.uuid4().hex}"
     with shuffles_removed(spark):
-        df.write.parquet(path)
+        df.write.option("compression", compression).parquet(path)
     _file_system(spark, path).deleteOnExit(spark._jvm.org.apache.hadoop.fs.Path(path))
     out = spark.read.schema(df.schema).parquet(path)
     _folders[out] = path

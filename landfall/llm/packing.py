@@ -187,7 +187,8 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, group_pieces: int = GROUP_
     Repeated pieces are packed each, and an empty table gives an empty one.  Columns that already have these names are replaced.
     Only row numbers and lengths are grouped; what else the pieces hold is joined to their places.
     """
-    pieces = staged(pieces.drop("sequence_id", "offset").withColumn("_row", F.monotonically_increasing_id()))
+    # Half of the bytes of a token are zero, which zstd nearly removes.
+    pieces = staged(pieces.drop("sequence_id", "offset").withColumn("_row", F.monotonically_increasing_id()), "zstd")
     groups = max(1, -(-pieces.count() // group_pieces))
 
     def place(table: pa.Table) -> pa.Table:

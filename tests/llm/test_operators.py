@@ -1,6 +1,7 @@
 """The corpus operators against brute force, on small made-up texts with odd rows among them."""
 
 import hashlib
+import os
 import random
 import zlib
 from collections import Counter
@@ -187,6 +188,16 @@ def test_packing_round_trip(docs, rows):
         assert [o for o, _ in held] == [sum(n for _, n in held[:k]) for k in range(len(held))] and sum(n for _, n in held) <= 256
 
 
+def test_pieces_wait_in_less_room_than_their_tokens(spark):
+    # Two bytes of each token are zero, the others random numbers made up for the test.
+    r = random.Random(5)
+    rows = [(k, 2000, np.array([r.randrange(49_000) for _ in range(2000)], "<u4").tobytes()) for k in range(50)]
+    packed = packing.pack(spark.createDataFrame(rows, "doc_id long, length long, ids binary").coalesce(1))
+    size = sum(os.path.getsize(f.removeprefix("file:").replace("///", "/")) for f in packed.inputFiles() if "part-" in f)
+    assert 0 < size < 0.8 * 50 * 8000
+    assert {(x["doc_id"], x["length"], x["ids"]) for x in packed.collect()} == set(rows)
+
+
 def test_words_share_the_ids_of_their_parts():
     words = packing.WordIds(packing.tokenizer_definition())
     words.encode(["stone wall"])
